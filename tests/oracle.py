@@ -27,9 +27,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, int) and not isinstance(v, bool):
@@ -37,8 +37,26 @@ def _norm(v):
     return v
 
 
+def _sortable(x):
+    if isinstance(x, float) and x == x:
+        return float(f"{x:.6g}")
+    return x if x is not None else 0
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _sortable(x)) for x in row)
+
+
+def _same(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def normalized(rows):
@@ -56,5 +74,5 @@ def assert_same(df, sql: str, base_dir: str, ordered: bool = False):
         got, want = normalized(actual), normalized(expected)
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
-        assert a == b, (a, b)
+        assert _same(a, b), (a, b)
     return len(got)
