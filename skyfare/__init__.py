@@ -8,4 +8,11 @@ from DataFrames to a DataFrame; the jobs in ``skyfare.plans`` read a
 warehouse folder and compose them.
 """
 
-__all__ = ["session"]
+import sys
+
+from pyspark import cloudpickle
+
+# The few operators that run Python on executors (delivery, fetching, run
+# status) are shipped with their code, so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
