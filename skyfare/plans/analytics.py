@@ -106,3 +106,8 @@ def run_health_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def watch_list_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return Q.watch_list_coverage(t.watch_routes, t.routes, t.search_configs, t.fare_snapshots)
+
+
+def buy_or_wait_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    from skyfare.operators.model import buy_or_wait
+    return buy_or_wait(*_warehouse(spark, base_dir))
