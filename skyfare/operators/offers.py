@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfare.functions import expressions as X
-from skyfare.functions.offers import Offer, array_length, distinct_count, kept_count
+from skyfare.functions.offers import array_length, distinct_count, kept_count, staged_offers
 from skyfare.schemas import NORMALIZED_COLUMNS
+from skyfare.sources.tables import spread
 
 REQUEST_FIELDS = ["origin", "destination", "departure_date", "adults", "cabin", "currency", "non_stop",
                   "max_offers"]
@@ -28,14 +29,14 @@ def parsed_responses(fetch_responses: DataFrame) -> DataFrame:
 
     A body is readable when the status is 200 and the body is valid JSON;
     ``data`` is the body's ``data`` member when it is an array (else NULL)
-    and ``returned`` its length, 0 when absent.
+    and ``returned`` its length, 0 when absent.  The body is parsed once,
+    after the rows are spread over the cluster.
     """
-    doc = F.try_parse_json("body")
-    return (fetch_responses
-            .withColumn("doc", doc)
-            .withColumn("readable", F.coalesce((F.col("status_code") == 200) & F.col("doc").isNotNull(), F.lit(False)))
-            .withColumn("data", F.try_variant_get("doc", "$.data", "array<variant>"))
-            .withColumn("returned", F.coalesce(array_length(F.col("data")), F.lit(0)).cast("int")))
+    parsed = spread(fetch_responses).select("*", F.try_parse_json("body").alias("doc"))
+    with_data = parsed.select("*", F.try_variant_get("doc", "$.data", "array<variant>").alias("data"))
+    return with_data.select(
+        "*", F.coalesce((F.col("status_code") == 200) & F.col("doc").isNotNull(), F.lit(False)).alias("readable"),
+        F.coalesce(array_length(F.col("data")), F.lit(0)).cast("int").alias("returned"))
 
 
 def response_outcomes(fetch_responses: DataFrame) -> DataFrame:
@@ -64,10 +65,11 @@ def response_offers(fetch_responses: DataFrame, with_json: bool = False) -> Data
     start), ``reason`` (NULL when kept), ``connections`` and, when asked,
     ``offer_json``.  Repeated response rows count once.
     """
-    p = parsed_responses(fetch_responses).filter("readable")
-    exploded = p.select(*[c for c in RESPONSE_META if c not in ("status_code", "error")],
-                        F.posexplode("data").alias("offer_pos", "o"))
-    offer = Offer(F.col("o"))
+    ok = spread(fetch_responses.filter(F.col("status_code") == 200))
+    data = F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>")
+    exploded = ok.select(*[c for c in RESPONSE_META if c not in ("status_code", "error")],
+                         F.posexplode(data).alias("offer_pos", "o"))
+    staged, offer = staged_offers(exploded)
     cols = [F.col("offer_pos").cast("int").alias("offer_pos")]
     cols += [v.alias(k) for k, v in offer.fields().items()]
     cols += [F.col("run_started_at").alias("collected_at"), offer.reason().alias("reason"),
@@ -76,7 +78,7 @@ def response_offers(fetch_responses: DataFrame, with_json: bool = False) -> Data
         cols.append(F.when(offer.reason().isNotNull(), F.to_json("o")).alias("offer_json"))
     keep = ["response_id", "run_id", "run_started_at", "request_seq",
             *[F.col(c).alias("search_currency") if c == "currency" else c for c in REQUEST_FIELDS]]
-    return exploded.select(*keep, *cols).dropDuplicates(["response_id", "offer_pos"])
+    return staged.select(*keep, *cols).dropDuplicates(["response_id", "offer_pos"])
 
 
 def normalize_offers(fetch_responses: DataFrame) -> DataFrame:
@@ -89,9 +91,8 @@ def offer_rejects(fetch_responses: DataFrame) -> DataFrame:
     """Dropped offers with their reason, plus one row per unreadable 200 body."""
     dropped = (response_offers(fetch_responses, with_json=True).filter(F.col("reason").isNotNull())
                .select("response_id", "offer_pos", "offer_json", "reason"))
-    unreadable = (parsed_responses(fetch_responses)
+    unreadable = (response_outcomes(fetch_responses)
                   .filter((F.col("status_code") == 200) & ~F.col("readable"))
-                  .select("response_id").distinct()
                   .select("response_id", F.lit(-1).alias("offer_pos"), F.lit(None).cast("string").alias("offer_json"),
                           F.lit("unreadable_body").alias("reason")))
     return dropped.unionByName(unreadable)
@@ -129,12 +130,14 @@ def archive_records(fetch_responses: DataFrame) -> DataFrame:
 
     ``offers`` holds the data array as JSON text, ready to be written.
     """
-    p = parsed_responses(fetch_responses).filter(F.col("readable") & (F.col("returned") > 0))
+    p = parsed_responses(fetch_responses.filter(F.col("status_code") == 200))
     name = X.archive_file_name("origin", "destination", "departure_date", "fetched_at")
-    return (p.select("response_id", name.alias("file_name"), F.col("returned").alias("offer_count"), "run_id",
-                     "request_seq", "run_started_at", "fetched_at", *REQUEST_FIELDS,
+    return (p.select("readable", "response_id", name.alias("file_name"), F.col("returned").alias("offer_count"),
+                     "run_id", "request_seq", "run_started_at", "fetched_at", *REQUEST_FIELDS,
                      F.to_json(F.try_variant_get("doc", "$.data", "variant")).alias("offers"))
-            .dropDuplicates(["response_id"]))
+            .dropDuplicates(["response_id"])
+            .filter(F.col("readable") & (F.col("offer_count") > 0))
+            .drop("readable"))
 
 
 # ---------------------------------------------------------------- archives
@@ -146,33 +149,32 @@ def archive_files(raw_offer_files: DataFrame) -> DataFrame:
 
 def archive_arrays(files: DataFrame) -> DataFrame:
     """Each file row with ``arr``: its content as an ``array<variant>``, NULL unless a JSON array."""
-    return files.withColumn("arr", F.try_variant_get(F.try_parse_json("content"), "$", "array<variant>"))
+    return spread(files).withColumn("arr", F.try_variant_get(F.try_parse_json("content"), "$", "array<variant>"))
 
 
 def raw_archive_scan(raw_offer_files: DataFrame) -> DataFrame:
     """One row per array element of each archive file; one marker row per unreadable file."""
     arrays = archive_arrays(archive_files(raw_offer_files))
-    elements = (arrays.filter(F.col("arr").isNotNull())
-                .select("file_name", F.posexplode("arr").alias("offer_pos", "o"))
-                .select("file_name", F.col("offer_pos").cast("int"),
-                        F.coalesce(F.to_json("o"), F.lit("null")).alias("offer_json"),
-                        F.coalesce(F.schema_of_variant("o").startswith("OBJECT"), F.lit(False)).alias("is_object")))
-    broken = (arrays.filter(F.col("arr").isNull())
-              .select("file_name", F.lit(-1).alias("offer_pos"), F.lit(None).cast("string").alias("offer_json"),
-                      F.lit(False).alias("is_object")))
-    return elements.unionByName(broken).dropDuplicates(["file_name", "offer_pos"])
+    element = F.struct(F.lit(-1).alias("offer_pos"), F.lit(None).cast("string").alias("offer_json"),
+                       F.lit(False).alias("is_object"))
+    elements = F.when(F.col("arr").isNull(), F.array(element)).otherwise(F.transform("arr", lambda x, i: F.struct(
+        i.alias("offer_pos"), F.coalesce(F.to_json(x), F.lit("null")).alias("offer_json"),
+        F.coalesce(F.schema_of_variant(x).startswith("OBJECT"), F.lit(False)).alias("is_object"))))
+    return (arrays.select("file_name", F.explode(elements).alias("e"))
+            .select("file_name", F.col("e.offer_pos").cast("int").alias("offer_pos"), "e.offer_json", "e.is_object")
+            .dropDuplicates(["file_name", "offer_pos"]))
 
 
 def _archive_offers(files: DataFrame, collected_at) -> DataFrame:
     """Normalized elements of readable archive files, with the request read from the file name."""
-    named = archive_arrays(files).filter(F.col("arr").isNotNull())
+    named = archive_arrays(files)
     for k, v in X.parse_archive_file_name("file_name").items():
         named = named.withColumn(k, v)
     exploded = named.select("file_name", "request_origin", "request_destination", "departure_date", "fetched_at",
                             F.posexplode("arr").alias("offer_pos", "o"))
-    offer = Offer(F.col("o"))
+    staged, offer = staged_offers(exploded)
     stamp = collected_at if collected_at is not None else F.col("fetched_at")
-    return exploded.select(
+    return staged.select(
         "file_name", F.col("offer_pos").cast("int"), "request_origin", "request_destination", "departure_date",
         *[v.alias(k) for k, v in offer.fields().items()], stamp.alias("collected_at"),
         offer.reason().alias("reason"))

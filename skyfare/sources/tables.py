@@ -70,3 +70,20 @@ class Tables:
         if name not in schemas.ALL_TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a CPU-heavy input over every core when its scan yields too few partitions.
+
+    Parsing JSON costs far more than moving the text, so a small file read
+    as one or two splits is repartitioned round-robin to the cluster's
+    default parallelism.  Large inputs already split into at least that many
+    partitions and pass through without a shuffle.  Streaming inputs pass
+    through unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

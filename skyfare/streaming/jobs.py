@@ -32,21 +32,14 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 # -------------------------------------------------------- incremental loads
 
 def _response_offer_rows(responses: DataFrame) -> DataFrame:
-    from skyfare.functions.offers import Offer
-    p = O.parsed_responses(responses).filter("readable")
-    exploded = p.select("response_id", "run_started_at", F.posexplode("data").alias("offer_pos", "o"))
-    offer = Offer(F.col("o"))
-    return (exploded.select("response_id", F.col("offer_pos").cast("int"),
-                            *[v.alias(k) for k, v in offer.fields().items()],
-                            F.col("run_started_at").alias("collected_at"), offer.reason().alias("reason"))
-            .filter(F.col("reason").isNull()).drop("reason")
-            .dropDuplicates(["response_id", "offer_pos"]))
+    return (O.response_offers(responses).filter(F.col("reason").isNull())
+            .select("response_id", "offer_pos", *NORMALIZED_COLUMNS))
 
 
 def incremental_normalize(responses: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
     """Append the kept offers of arriving responses to a Parquet table at ``out_dir``."""
     use_rocksdb_state(responses.sparkSession)
-    rows = _response_offer_rows(responses).select("response_id", "offer_pos", *NORMALIZED_COLUMNS)
+    rows = _response_offer_rows(responses)
     return _run(rows.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
                 checkpoint, available_now)
 
