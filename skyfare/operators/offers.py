@@ -140,6 +140,22 @@ def archive_records(fetch_responses: DataFrame) -> DataFrame:
             .drop("readable"))
 
 
+def archive_record_offers(records: DataFrame) -> DataFrame:
+    """Re-normalize archived responses (as written by the archive job) without fetching.
+
+    The archive keeps each response's whole request and run start, so the
+    replayed rows carry the same ``collected_at`` as a direct load.
+    """
+    exploded = spread(records).select(
+        "response_id", "run_started_at",
+        F.posexplode(F.try_variant_get(F.try_parse_json("offers"), "$", "array<variant>")).alias("offer_pos", "o"))
+    staged, offer = staged_offers(exploded)
+    return (staged.filter(offer.kept())
+            .select("response_id", F.col("offer_pos").cast("int").alias("offer_pos"),
+                    *[v.alias(k) for k, v in offer.fields().items()], F.col("run_started_at").alias("collected_at"))
+            .dropDuplicates(["response_id", "offer_pos"]))
+
+
 # ---------------------------------------------------------------- archives
 
 def archive_files(raw_offer_files: DataFrame) -> DataFrame:

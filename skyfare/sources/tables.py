@@ -31,11 +31,12 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet dataset, or None when the path does not exist."""
+    """Read a Parquet dataset, or None when the path does not exist or holds no data files."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        text = str(exc)
+        if "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
             return None
         raise
 

@@ -38,3 +38,9 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def folder(request):
+    """Oracle checks run on the sample tables and on the copy with nulls and repeated rows."""
+    return data_dir(request.param)

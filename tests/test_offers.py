@@ -2,17 +2,19 @@
 
 import pytest
 
+from tests.conftest import data_dir
+
 from skyfare.operators import reference_sql
 from skyfare.plans import raw as P
 from tests.oracle import assert_same, duckdb_rows
 
 
 @pytest.mark.parametrize("name", ["normalize_offers", "replay_archive"])
-def test_normalized_rows_match_sql(spark, sf001, name):
-    assert assert_same(getattr(P, name)(spark, sf001), reference_sql(name), sf001) > 0
+def test_normalized_rows_match_sql(spark, folder, name):
+    assert assert_same(getattr(P, name)(spark, folder), reference_sql(name), folder) > 0
 
 
-def test_rejects_cover_the_same_offers(spark, sf001):
-    got = {(r.response_id, r.offer_pos) for r in P.offer_rejects(spark, sf001).collect()}
-    _, want = duckdb_rows(reference_sql("offer_rejects"), sf001)
+def test_rejects_cover_the_same_offers(spark, folder):
+    got = {(r.response_id, r.offer_pos) for r in P.offer_rejects(spark, folder).collect()}
+    _, want = duckdb_rows(reference_sql("offer_rejects"), folder)
     assert got == {(r[0], r[1]) for r in want}

@@ -2,6 +2,8 @@
 
 import pytest
 
+from tests.conftest import data_dir
+
 from skyfare.operators import reference_sql
 from skyfare.plans import reports as P
 from tests.oracle import assert_same
@@ -16,7 +18,7 @@ NAMES = ["fare_facts", "cheapest_by_route", "latest_fares", "latest_fares_by_rou
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_report_matches_sql(spark, sf001, name):
-    df = getattr(P, name)(spark, sf001)
-    n = assert_same(df, reference_sql(name), sf001, ordered=name in ORDERED)
+def test_report_matches_sql(spark, folder, name):
+    df = getattr(P, name)(spark, folder)
+    n = assert_same(df, reference_sql(name), folder, ordered=name in ORDERED)
     assert n > 0
