@@ -18,3 +18,14 @@ def test_rejects_cover_the_same_offers(spark, folder):
     got = {(r.response_id, r.offer_pos) for r in P.offer_rejects(spark, folder).collect()}
     _, want = duckdb_rows(reference_sql("offer_rejects"), folder)
     assert got == {(r[0], r[1]) for r in want}
+
+
+@pytest.mark.parametrize("name", ["response_error_summary", "layover_airports", "archive_integrity"])
+def test_raw_summaries_match_sql(spark, folder, name):
+    assert_same(getattr(P, name)(spark, folder), reference_sql(name), folder)
+
+
+@pytest.mark.parametrize("name", ["search_plan", "request_params"])
+def test_plan_matches_sql(spark, folder, name):
+    from skyfare.plans import ingest
+    assert_same(getattr(ingest, name)(spark, folder), reference_sql(name), folder)
