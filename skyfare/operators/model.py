@@ -74,22 +74,29 @@ def time_split(labelled: DataFrame, holdout: float = 0.2):
     return labelled.filter(F.col("t") < cut), labelled.filter(F.col("t") >= cut)
 
 
-def buy_or_wait(fare_snapshots: DataFrame, search_configs: DataFrame, routes: DataFrame) -> DataFrame:
+def buy_or_wait(fare_snapshots: DataFrame, search_configs: DataFrame, routes: DataFrame, work_dir: str) -> DataFrame:
     """Score every search's latest collection: probability its fare falls, and buy or wait.
 
-    The held-out area under the ROC curve is returned with every row.
+    The features are written once under ``work_dir`` (a shared folder), so
+    training, evaluation and scoring read them instead of recomputing the
+    history windows.  The held-out area under the ROC curve is returned with
+    every row.
     """
-    feats = collection_features(fare_snapshots, search_configs, routes).withColumn(
-        "t", F.unix_micros(F.col("collected_at").cast("timestamp")).cast("double")).cache()
+    spark = fare_snapshots.sparkSession
+    collection_features(fare_snapshots, search_configs, routes).withColumn(
+        "t", F.unix_micros(F.col("collected_at").cast("timestamp")).cast("double")
+    ).write.mode("overwrite").parquet(f"{work_dir}/features")
+    feats = spark.read.parquet(f"{work_dir}/features")
     labelled = feats.filter(F.col("label").isNotNull())
     train, test = time_split(labelled)
     model = pipeline().fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
     current = model.transform(feats.filter("is_latest"))
     p_fall = vector_to_array("probability")[1]
-    return current.select(
+    scored = current.select(
         "search_id", "origin_iata", "destination_iata", "departure_date", "currency", "cabin", "collected_at",
         F.col("p").cast("decimal(12,2)").alias("min_price"), F.col("days_before").cast("int").alias("days_before"),
         p_fall.alias("p_fall"),
         F.when(p_fall > 0.5, "wait").otherwise("buy").alias("decision"),
         F.lit(auc).alias("holdout_auc"))
+    return scored

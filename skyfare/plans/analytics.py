@@ -110,4 +110,5 @@ def watch_list_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def buy_or_wait_model(spark: SparkSession, base_dir: str) -> DataFrame:
     from skyfare.operators.model import buy_or_wait
-    return buy_or_wait(*_warehouse(spark, base_dir))
+    from skyfare.session import new_run_dir
+    return buy_or_wait(*_warehouse(spark, base_dir), work_dir=new_run_dir(spark, "buy_or_wait"))
