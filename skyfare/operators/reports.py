@@ -26,15 +26,21 @@ def latest_collection_time(fare_snapshots: DataFrame):
 
 # ------------------------------------------------------------------ latest
 
-def latest_fares(fare_snapshots: DataFrame, search_configs: DataFrame, routes: DataFrame) -> DataFrame:
-    """All fares of the single most recent collection time, cheapest first (NULL prices last)."""
+def latest_rows(fare_snapshots: DataFrame, search_configs: DataFrame, routes: DataFrame) -> DataFrame:
+    """All fares of the single most recent collection time, in no particular order."""
     latest = fare_snapshots.filter(F.col("collected_at") == latest_collection_time(fare_snapshots))
     facts = fare_facts(latest, search_configs, routes)
     return facts.select(
         "snapshot_id", "origin_iata", "destination_iata", "departure_date", "carrier_code",
         "stops", "duration_minutes", "price_total", "currency", "departure_time",
         "arrival_time", "collected_at",
-    ).orderBy(F.asc_nulls_last("price_total"), "snapshot_id")
+    )
+
+
+def latest_fares(fare_snapshots: DataFrame, search_configs: DataFrame, routes: DataFrame) -> DataFrame:
+    """All fares of the single most recent collection time, cheapest first (NULL prices last)."""
+    return latest_rows(fare_snapshots, search_configs, routes).orderBy(
+        F.asc_nulls_last("price_total"), "snapshot_id")
 
 
 def route_fares(latest: DataFrame, route: DataFrame) -> DataFrame:
@@ -88,14 +94,21 @@ def latest_fares_by_route(fare_snapshots: DataFrame, search_configs: DataFrame,
 
 # ---------------------------------------------------------------- cheapest
 
-def cheapest_by_route(fare_snapshots: DataFrame, search_configs: DataFrame, routes: DataFrame) -> DataFrame:
-    """All-time cheapest price and newest check per route, departure date and search currency."""
+def cheapest_groups(fare_snapshots: DataFrame, search_configs: DataFrame, routes: DataFrame) -> DataFrame:
+    """All-time cheapest price and newest check per route, departure date and search currency.
+
+    Unordered: the building block of the overview, labels, leaderboard and alerts.
+    """
     per_search = fare_snapshots.groupBy("search_id").agg(
         F.min("price_total").alias("cheapest_price"), F.max("collected_at").alias("last_checked"))
     return (per_search.join(search_dims(search_configs, routes), "search_id")
             .groupBy(*GROUP4)
-            .agg(F.min("cheapest_price").alias("cheapest_price"), F.max("last_checked").alias("last_checked"))
-            .orderBy(*GROUP4))
+            .agg(F.min("cheapest_price").alias("cheapest_price"), F.max("last_checked").alias("last_checked")))
+
+
+def cheapest_by_route(fare_snapshots: DataFrame, search_configs: DataFrame, routes: DataFrame) -> DataFrame:
+    """The cheapest-by-route table in key order, as the overview shows it."""
+    return cheapest_groups(fare_snapshots, search_configs, routes).orderBy(*GROUP4)
 
 
 def fare_labels(cheapest: DataFrame) -> DataFrame:

@@ -34,18 +34,18 @@ def route_fares(spark: SparkSession, base_dir: str, origin: str | None = None,
                 destination: str | None = None) -> DataFrame:
     snaps, configs, routes = _warehouse(spark, base_dir)
     route = FF.selection(spark, origin, destination) if origin else FF.default_route(routes)
-    return R.route_fares(R.latest_fares(snaps, configs, routes), route)
+    return R.route_fares(R.latest_rows(snaps, configs, routes), route)
 
 
 def route_options(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.route_options(R.latest_fares(*_warehouse(spark, base_dir)))
+    return R.route_options(R.latest_rows(*_warehouse(spark, base_dir)))
 
 
 def departure_dates(spark: SparkSession, base_dir: str, origin: str | None = None,
                     destination: str | None = None) -> DataFrame:
     snaps, configs, routes = _warehouse(spark, base_dir)
     route = FF.selection(spark, origin, destination) if origin else FF.default_route(routes)
-    return R.departure_dates(R.latest_fares(snaps, configs, routes), route)
+    return R.departure_dates(R.latest_rows(snaps, configs, routes), route)
 
 
 def price_trend(spark: SparkSession, base_dir: str, origin: str | None = None,
@@ -77,16 +77,16 @@ def overview_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fare_labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.fare_labels(R.cheapest_by_route(*_warehouse(spark, base_dir)))
+    return R.fare_labels(R.cheapest_groups(*_warehouse(spark, base_dir)))
 
 
 def headline_fare(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.headline_fare(R.cheapest_by_route(*_warehouse(spark, base_dir)))
+    return R.headline_fare(R.cheapest_groups(*_warehouse(spark, base_dir)))
 
 
 def best_fare(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.best_fare(R.cheapest_by_route(*_warehouse(spark, base_dir)))
+    return R.best_fare(R.cheapest_groups(*_warehouse(spark, base_dir)))
 
 
 def route_leaderboard(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    return R.route_leaderboard(R.cheapest_by_route(*_warehouse(spark, base_dir)), k)
+    return R.route_leaderboard(R.cheapest_groups(*_warehouse(spark, base_dir)), k)
