@@ -227,3 +227,32 @@ def overview_counts(routes: DataFrame, fare_snapshots: DataFrame) -> DataFrame:
     """Number of routes (inactive included) and of snapshots, in one row."""
     return routes.agg(F.count(F.lit(1)).alias("routes")).crossJoin(
         fare_snapshots.agg(F.count(F.lit(1)).alias("snapshots")))
+
+
+# ---------------------------------------------------------- display tables
+
+# Column headings of the dashboard tables, from stored column name to heading.
+DISPLAY_LABELS = {
+    "origin_iata": "Origin",
+    "destination_iata": "Destination",
+    "departure_date": "Departure",
+    "currency": "Currency",
+    "cheapest_price": "Cheapest",
+    "last_checked": "Last Checked",
+    "carrier_code": "Carrier",
+    "stops": "Stops",
+    "duration_minutes": "Duration min",
+    "price_total": "Price",
+    "departure_time": "Dep Time",
+    "arrival_time": "Arr Time",
+}
+
+CHEAPEST_TABLE = ["origin_iata", "destination_iata", "departure_date", "currency", "cheapest_price", "last_checked"]
+LATEST_TABLE = ["origin_iata", "destination_iata", "departure_date", "carrier_code", "stops", "duration_minutes",
+                "price_total", "currency", "departure_time", "arrival_time"]
+ROUTE_TABLE = ["carrier_code", "stops", "duration_minutes", "price_total", "currency"]
+
+
+def display_table(df: DataFrame, columns: list) -> DataFrame:
+    """``columns`` of ``df`` under their dashboard headings, keeping the input's order."""
+    return df.select(*[F.col(c).alias(DISPLAY_LABELS[c]) for c in columns])

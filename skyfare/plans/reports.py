@@ -90,3 +90,19 @@ def best_fare(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def route_leaderboard(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     return R.route_leaderboard(R.cheapest_groups(*_warehouse(spark, base_dir)), k)
+
+
+def cheapest_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The overview's cheapest-fare table with its display headings, in route order."""
+    return R.display_table(R.cheapest_by_route(*_warehouse(spark, base_dir)), R.CHEAPEST_TABLE)
+
+
+def latest_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest-fares table with its display headings, cheapest first."""
+    return R.display_table(R.latest_fares(*_warehouse(spark, base_dir)), R.LATEST_TABLE)
+
+
+def route_table(spark: SparkSession, base_dir: str, origin: str | None = None,
+                destination: str | None = None) -> DataFrame:
+    """The route view's fare table with its display headings, cheapest first."""
+    return R.display_table(route_fares(spark, base_dir, origin, destination), R.ROUTE_TABLE)
