@@ -98,7 +98,8 @@ def ingest(spark: SparkSession, fetch_responses: DataFrame, wh: Warehouse, archi
     """Load every run in ``fetch_responses`` that has no audit row yet; return the runs' audit rows.
 
     Order of writes: archive, new routes, new search configs, snapshots (one
-    partition per run, replaced on rerun), then audit rows.  Runs already
+    ``collected_date=/run_id=`` partition per run, replaced on rerun, files
+    sorted by search id), then audit rows.  Runs already
     audited are skipped, so rerunning after a stop adds no duplicate rows.
     """
     apply_settings(spark)
@@ -128,7 +129,10 @@ def ingest(spark: SparkSession, fetch_responses: DataFrame, wh: Warehouse, archi
     start = F.coalesce(wh.table("fare_snapshots").agg(F.max("snapshot_id")).scalar(), F.lit(0))
     snaps = wh.stage(I.snapshot_rows(good_offers, wh.table("routes"), wh.table("search_configs"), start),
                      f"snapshots-{batch}")
-    wh.replace_partitions("fare_snapshots", snaps, ["run_id"])
+    wh.replace_partitions(
+        "fare_snapshots",
+        snaps.withColumn("collected_date", F.to_date("collected_at")).sortWithinPartitions("search_id"),
+        ["collected_date", "run_id"])
 
     counts = snaps.groupBy("run_id").agg(F.count(F.lit(1)).alias("stored"))
     audit = wh.stage(I.run_audit(outcomes, counts, violations), f"audit-{batch}")

@@ -1,8 +1,9 @@
 """A fare warehouse kept as Parquet: a read-only base folder plus an append folder.
 
 Ingest runs never rewrite the base.  New dimension rows are appended as new
-files, each run's snapshots go to their own ``run_id=`` partition (so
-rerunning a run replaces, never doubles, its rows) and audit rows are
+files, each run's snapshots go to their own ``collected_date=/run_id=``
+partition (so rerunning a run replaces, never doubles, its rows, and a
+filter on the collection date prunes whole folders) and audit rows are
 appended last.  Reading a table returns the base rows and the appended
 ones together, with the declared schema.
 """
