@@ -1,0 +1,70 @@
+"""The HTTPS transport against an in-process stand-in opener (no network, no server)."""
+
+import io
+import json
+import urllib.error
+import urllib.parse
+
+from skyfare.sources.flight_service import ClientCredentialsTransport
+
+
+class Reply(io.BytesIO):
+    def __init__(self, status, payload):
+        super().__init__(payload.encode())
+        self.status = status
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+def fake_opener(search_status=200, token_status=200, fail=None):
+    """A made-up service: hands out a fixed token and echoes the search parameters."""
+    seen = []
+
+    def open_url(req, timeout):
+        seen.append((req.get_method(), req.full_url, dict(req.header_items()), timeout))
+        if fail:
+            raise fail
+        if req.get_method() == "POST":
+            if token_status != 200:
+                raise urllib.error.HTTPError(req.full_url, token_status, "no", {}, io.BytesIO(b'{"error":"invalid_client"}'))
+            return Reply(200, json.dumps({"access_token": "made-up-token"}))
+        if search_status != 200:
+            raise urllib.error.HTTPError(req.full_url, search_status, "no", {}, io.BytesIO(b'{"errors":[]}'))
+        query = dict(urllib.parse.parse_qsl(urllib.parse.urlsplit(req.full_url).query))
+        return Reply(200, json.dumps({"data": [], "query": query}))
+    return open_url, seen
+
+
+QUERY = {"originLocationCode": "LHR", "destinationLocationCode": "JFK", "departureDate": "2026-06-01",
+         "adults": "1", "travelClass": "ECONOMY", "currencyCode": "GBP", "nonStop": "false", "max": "5"}
+
+
+def transport(opener):
+    # Made-up credentials for the test.
+    return ClientCredentialsTransport("https://auth.invalid/token", "https://search.invalid/offers",
+                                      "id-123", "secret-456", open_url=opener)
+
+
+def test_success_sends_token_then_search():
+    opener, seen = fake_opener()
+    status, body, error = transport(opener)()(QUERY)
+    assert (status, error) == (200, None) and json.loads(body)["query"] == QUERY
+    assert [m for m, *_ in seen] == ["POST", "GET"]
+    assert seen[1][2]["Authorization"] == "Bearer made-up-token"
+    assert [t for *_, t in seen] == [10, 15]
+
+
+def test_failures_become_rows_without_credentials():
+    for opener, want_status, text in [
+        (fake_opener(token_status=401)[0], 401, "Auth failed (401)"),
+        (fake_opener(search_status=429)[0], 429, "Search failed (429)"),
+        (fake_opener(fail=TimeoutError())[0], None, "timed out"),
+        (fake_opener(fail=urllib.error.URLError("down"))[0], None, "Could not reach"),
+    ]:
+        status, body, error = transport(opener)()(QUERY)
+        assert status == want_status and body is None and text in error
+        assert "secret-456" not in error and "secret-456" not in repr(transport(opener))
