@@ -58,5 +58,5 @@ def default_route(routes: DataFrame) -> DataFrame:
 
 def default_route_and_date(routes: DataFrame, search_configs: DataFrame) -> DataFrame:
     """Route 1's codes with the departure date of search 1."""
-    date = search_configs.filter(F.col("search_id") == 1).select("departure_date")
-    return default_route(routes).crossJoin(date)
+    date = search_configs.filter(F.col("search_id") == 1).agg(F.min("departure_date")).scalar()
+    return default_route(routes).select("*", date.alias("departure_date"))

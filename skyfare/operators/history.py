@@ -159,18 +159,43 @@ def cheapest_carrier_by_route(fare_snapshots: DataFrame, search_configs: DataFra
     return res.select(*keys, F.col("b.carrier_code").alias("carrier_code"), F.col("b.p").alias("price"), "carriers")
 
 
+def exact_median(counts: DataFrame, keys: list, value: str, count: str, out: str) -> DataFrame:
+    """Per group of ``keys``: the exact median of ``value`` weighted by ``count``.
+
+    The middle value for an odd total, the mean of the two middle values for
+    an even one.  Works from (group, value, count) rows: a running count in
+    value order finds the middle ranks, so a group's work is a sort of its
+    distinct values, which spills to disk rather than filling memory.
+    """
+    w = Window.partitionBy(*keys).orderBy(value)
+    ranked = (counts.withColumn("__cum", F.sum(count).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("__n", F.sum(count).over(Window.partitionBy(*keys))))
+    lower = F.floor((F.col("__n") + 1) / 2)
+    upper = F.floor(F.col("__n") / 2) + 1
+    res = ranked.groupBy(*keys).agg(
+        F.min(F.when(F.col("__cum") >= lower, F.col(value))).alias("__lo"),
+        F.min(F.when(F.col("__cum") >= upper, F.col(value))).alias("__hi"))
+    return res.select(*keys, ((F.col("__lo") + F.col("__hi")) / 2).cast("double").alias(out))
+
+
 def price_outliers(facts: DataFrame, factor: float = 5.0) -> DataFrame:
     """Fares more than ``factor`` median absolute deviations from their group's median.
 
-    ``median`` keeps a map of distinct values per group and merges it across
-    tasks, so a group's memory grows with its distinct prices, not its rows.
+    Both medians are exact and computed from counts per distinct price (and
+    per distinct deviation), reduced map-side before any shuffle, so a hot
+    group costs a sort of its distinct prices, not a buffer of its rows.
     """
     priced = facts.filter(F.col("price_total").isNotNull()).select(
         "snapshot_id", *GROUP4, "price_total", F.col("price_total").cast("double").alias("p"))
-    med = priced.groupBy(*GROUP4).agg(F.median("p").alias("median_price"))
-    dev = priced.join(med, GROUP4).withColumn("dev", F.abs(F.col("p") - F.col("median_price")))
-    mad = dev.groupBy(*GROUP4).agg(F.median("dev").alias("mad"))
-    return (dev.join(mad, GROUP4)
+    counts = priced.groupBy(*GROUP4, "p").agg(F.count(F.lit(1)).alias("n"))
+    med = exact_median(counts, GROUP4, "p", "n", "median_price")
+    dev_counts = (counts.join(med, GROUP4)
+                  .withColumn("dev", F.abs(F.col("p") - F.col("median_price")))
+                  .groupBy(*GROUP4, "dev").agg(F.sum("n").alias("n")))
+    mad = exact_median(dev_counts, GROUP4, "dev", "n", "mad")
+    stats = med.join(mad, GROUP4)
+    return (priced.join(stats, GROUP4)
+            .withColumn("dev", F.abs(F.col("p") - F.col("median_price")))
             .filter((F.col("mad") > 0) & (F.col("dev") > factor * F.col("mad")))
             .select("snapshot_id", *GROUP4, "price_total", "median_price", "mad",
                     (F.col("dev") / F.col("mad")).alias("score")))

@@ -41,10 +41,12 @@ def search_plan(watch_routes: DataFrame, watch_dates: DataFrame, search_settings
     dates = watch_dates.select(
         "departure_date", (F.row_number().over(Window.orderBy("date_pos")) - 1).alias("date_rank"))
     n_dates = watch_dates.agg(F.count(F.lit(1))).scalar()
+    settings = effective_settings(search_settings)
+    shared = [settings.agg(F.max(k)).scalar().alias(k) for k in DEFAULT_SETTINGS]
+    # Every route with every date is the plan itself; both lists are small fixed tables.
     plan = (routes.crossJoin(F.broadcast(dates))
-            .crossJoin(F.broadcast(effective_settings(search_settings)))
             .withColumn("request_seq", (F.col("route_rank") * n_dates + F.col("date_rank")).cast("int")))
-    return plan.select(*PLAN_COLUMNS)
+    return plan.select("request_seq", "origin", "destination", "departure_date", *shared)
 
 
 def request_params(plan: DataFrame) -> DataFrame:

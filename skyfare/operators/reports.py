@@ -225,8 +225,9 @@ def trend_ready(fare_snapshots: DataFrame, search_configs: DataFrame, routes: Da
 
 def overview_counts(routes: DataFrame, fare_snapshots: DataFrame) -> DataFrame:
     """Number of routes (inactive included) and of snapshots, in one row."""
-    return routes.agg(F.count(F.lit(1)).alias("routes")).crossJoin(
-        fare_snapshots.agg(F.count(F.lit(1)).alias("snapshots")))
+    spark = routes.sparkSession
+    return spark.range(1).select(routes.agg(F.count(F.lit(1))).scalar().alias("routes"),
+                                 fare_snapshots.agg(F.count(F.lit(1))).scalar().alias("snapshots"))
 
 
 # ---------------------------------------------------------- display tables
