@@ -178,25 +178,33 @@ def exact_median(counts: DataFrame, keys: list, value: str, count: str, out: str
     return res.select(*keys, ((F.col("__lo") + F.col("__hi")) / 2).cast("double").alias(out))
 
 
-def price_outliers(facts: DataFrame, factor: float = 5.0) -> DataFrame:
+def price_outliers(fare_snapshots: DataFrame, search_configs: DataFrame, routes: DataFrame,
+                   factor: float = 5.0) -> DataFrame:
     """Fares more than ``factor`` median absolute deviations from their group's median.
 
+    Groups are (route, departure date, search currency) of the fare facts.
     Both medians are exact and computed from counts per distinct price (and
-    per distinct deviation), reduced map-side before any shuffle, so a hot
-    group costs a sort of its distinct prices, not a buffer of its rows.
+    per distinct deviation).  Snapshots are counted per (search, price)
+    before the dimension join, so a hot group costs a sort of its distinct
+    prices, not a buffer of its rows.  The group statistics are then spread
+    back to one row per search, and the snapshots are scanned a second time
+    and joined to that small table on ``search_id`` only.
     """
-    priced = facts.filter(F.col("price_total").isNotNull()).select(
-        "snapshot_id", *GROUP4, "price_total", F.col("price_total").cast("double").alias("p"))
-    counts = priced.groupBy(*GROUP4, "p").agg(F.count(F.lit(1)).alias("n"))
+    dims = search_dims(search_configs, routes).select("search_id", *GROUP4)
+    priced = fare_snapshots.filter(F.col("price_total").isNotNull()).select(
+        "snapshot_id", "search_id", "price_total", F.col("price_total").cast("double").alias("p"))
+    counts = (priced.groupBy("search_id", "p").agg(F.count(F.lit(1)).alias("n"))
+              .join(dims, "search_id")
+              .groupBy(*GROUP4, "p").agg(F.sum("n").alias("n")))
     med = exact_median(counts, GROUP4, "p", "n", "median_price")
     dev_counts = (counts.join(med, GROUP4)
                   .withColumn("dev", F.abs(F.col("p") - F.col("median_price")))
                   .groupBy(*GROUP4, "dev").agg(F.sum("n").alias("n")))
-    mad = exact_median(dev_counts, GROUP4, "dev", "n", "mad")
-    stats = med.join(mad, GROUP4)
-    return (priced.join(stats, GROUP4)
+    mad = exact_median(dev_counts, GROUP4, "dev", "n", "mad").filter(F.col("mad") > 0)
+    per_search = dims.join(med.join(mad, GROUP4), GROUP4)
+    return (priced.join(per_search, "search_id")
             .withColumn("dev", F.abs(F.col("p") - F.col("median_price")))
-            .filter((F.col("mad") > 0) & (F.col("dev") > factor * F.col("mad")))
+            .filter(F.col("dev") > factor * F.col("mad"))
             .select("snapshot_id", *GROUP4, "price_total", "median_price", "mad",
                     (F.col("dev") / F.col("mad")).alias("score")))
 

@@ -57,7 +57,7 @@ def cheapest_carrier_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return H.price_outliers(FF.fare_facts(*_warehouse(spark, base_dir)))
+    return H.price_outliers(*_warehouse(spark, base_dir))
 
 
 def route_price_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
