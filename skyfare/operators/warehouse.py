@@ -47,9 +47,9 @@ def setup_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def export_fare_history(facts: DataFrame, out_dir: str, partitions: int | None = None) -> None:
     """Write fare facts into ``collected_date=...`` folders, replacing only the dates present.
 
-    Rows are range-partitioned on (collected_date, search_id) so a busy
+    Rows are range-partitioned on (collected_date, snapshot_id) so a busy
     day is split over several tasks and files, and each file is sorted by
-    search id for min/max skipping.  Dynamic partition overwrite replaces
+    snapshot id, so Parquet min/max statistics skip row groups on id ranges.  Dynamic partition overwrite replaces
     exactly the dates written; the commit protocol publishes a date's
     files only when the job succeeds.
     """
