@@ -57,13 +57,14 @@ def response_outcomes(fetch_responses: DataFrame) -> DataFrame:
             .dropDuplicates(["response_id"]))
 
 
-def response_offers(fetch_responses: DataFrame, with_json: bool = False) -> DataFrame:
+def response_offers(fetch_responses: DataFrame, with_json: bool = False, dedupe: bool = True) -> DataFrame:
     """One row per element of each readable body's data array, normalized, with its verdict.
 
     Columns: response_id, offer_pos, run_id, run_started_at, request_seq,
     the request fields (its currency as ``search_currency``), the normalized fields, ``collected_at`` (the run's
     start), ``reason`` (NULL when kept), ``connections`` and, when asked,
-    ``offer_json``.  Repeated response rows count once.
+    ``offer_json``.  Repeated response rows count once unless ``dedupe`` is
+    False, for callers that remove the copies themselves.
     """
     ok = spread(fetch_responses.filter(F.col("status_code") == 200))
     data = F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>")
@@ -78,7 +79,8 @@ def response_offers(fetch_responses: DataFrame, with_json: bool = False) -> Data
         cols.append(F.when(offer.reason().isNotNull(), F.to_json("o")).alias("offer_json"))
     keep = ["response_id", "run_id", "run_started_at", "request_seq",
             *[F.col(c).alias("search_currency") if c == "currency" else c for c in REQUEST_FIELDS]]
-    return staged.select(*keep, *cols).dropDuplicates(["response_id", "offer_pos"])
+    out = staged.select(*keep, *cols)
+    return out.dropDuplicates(["response_id", "offer_pos"]) if dedupe else out
 
 
 def normalize_offers(fetch_responses: DataFrame) -> DataFrame:
