@@ -40,7 +40,8 @@ def merge_searches(spark: SparkSession, base_dir: str, out_dir: str) -> DataFram
     mapping = Q.merge_duplicate_searches(t.search_configs, t.fare_snapshots)
     mapping.write.mode("overwrite").parquet(f"{out_dir}/_mapping")
     mapping = spark.read.parquet(f"{out_dir}/_mapping")
-    snaps, configs = Q.apply_search_merge(t.fare_snapshots, t.search_configs, mapping)
+    moves = mapping.filter(F.col("search_id") != F.col("keep_id")).count()
+    snaps, configs = Q.apply_search_merge(t.fare_snapshots, t.search_configs, mapping, moves)
     configs.write.mode("overwrite").parquet(table_path(out_dir, "search_configs"))
     snaps.write.mode("overwrite").parquet(table_path(out_dir, "fare_snapshots"))
     return mapping

@@ -43,3 +43,21 @@ def test_latest_collection_filter_reaches_the_scan(spark, sf001):
 def test_leaderboard_limits_before_the_shuffle(spark, sf001):
     text = plan_text(reports.route_leaderboard(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_counted_merge_moves_repoint_snapshots_without_a_shuffle(spark, sf001):
+    from skyfare.operators import quality as Q
+    from skyfare.sources.tables import Tables
+    t = Tables(spark, sf001)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        mapping = Q.merge_duplicate_searches(t.search_configs, t.fare_snapshots)
+        snaps, _ = Q.apply_search_merge(t.fare_snapshots, t.search_configs, mapping, move_count=10)
+        text = plan_text(snaps)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    tree = text.split("\n\n")[0].splitlines()
+    join = next(i for i, line in enumerate(tree) if "Join" in line)
+    scan = next(i for i, line in enumerate(tree) if "Scan parquet" in line)
+    assert "BroadcastHashJoin" in tree[join] and join < scan
+    assert not any("Exchange" in line for line in tree[join:scan])
