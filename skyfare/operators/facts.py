@@ -33,13 +33,36 @@ def search_dims(search_configs: DataFrame, routes: DataFrame) -> DataFrame:
     return search_configs.join(routes, "route_id").select(*DIM_COLUMNS)
 
 
-def fare_facts(fare_snapshots: DataFrame, search_configs: DataFrame, routes: DataFrame) -> DataFrame:
+# Most search-dimension rows (a search config with its route, about ten short
+# columns) broadcast to every task that joins the snapshot table.
+MAX_BROADCAST_DIMS = 2_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when a count finds at most ``max_rows`` rows, else as it is.
+
+    The count is a job over ``df``, so this is for dimension tables only.
+    Spark cannot bound a join of two tables without statistics, so without
+    the count it would shuffle the large side before AQE saw the small one.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def fare_facts(fare_snapshots: DataFrame, search_configs: DataFrame, routes: DataFrame,
+               broadcast_max_rows: int | None = MAX_BROADCAST_DIMS) -> DataFrame:
     """Each snapshot with its search config and route; unmatched snapshots are dropped.
 
     ``currency`` is the search's currency; the snapshot's own is ``offer_currency``.
+    With ``broadcast_max_rows`` set, the dimension side is counted and, when
+    within the bound, broadcast, so the snapshot table is joined map-side
+    without a shuffle.  Pass None when the snapshots are already filtered
+    to a small slice.
     """
     snaps = fare_snapshots.withColumnRenamed("currency", "offer_currency")
-    return snaps.join(search_dims(search_configs, routes), "search_id").select(*FACT_COLUMNS)
+    dims = search_dims(search_configs, routes)
+    if broadcast_max_rows is not None:
+        dims = checked_broadcast(dims, broadcast_max_rows)
+    return snaps.join(dims, "search_id").select(*FACT_COLUMNS)
 
 
 def selection(spark, origin: str, destination: str, departure_date=None) -> DataFrame:

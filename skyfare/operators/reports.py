@@ -29,7 +29,7 @@ def latest_collection_time(fare_snapshots: DataFrame):
 def latest_rows(fare_snapshots: DataFrame, search_configs: DataFrame, routes: DataFrame) -> DataFrame:
     """All fares of the single most recent collection time, in no particular order."""
     latest = fare_snapshots.filter(F.col("collected_at") == latest_collection_time(fare_snapshots))
-    facts = fare_facts(latest, search_configs, routes)
+    facts = fare_facts(latest, search_configs, routes, broadcast_max_rows=None)
     return facts.select(
         "snapshot_id", "origin_iata", "destination_iata", "departure_date", "carrier_code",
         "stops", "duration_minutes", "price_total", "currency", "departure_time",
@@ -85,7 +85,7 @@ def latest_fares_by_route(fare_snapshots: DataFrame, search_configs: DataFrame,
     wanted = dims.join(route_last, ["origin_iata", "destination_iata"]).select(
         "search_id", F.col("route_last").alias("collected_at"))
     latest = fare_snapshots.join(wanted, ["search_id", "collected_at"], "left_semi")
-    facts = fare_facts(latest, search_configs, routes)
+    facts = fare_facts(latest, search_configs, routes, broadcast_max_rows=None)
     return facts.select(
         "snapshot_id", "origin_iata", "destination_iata", "departure_date", "carrier_code",
         "stops", "duration_minutes", "price_total", "currency", "collected_at",

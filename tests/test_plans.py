@@ -61,3 +61,16 @@ def test_counted_merge_moves_repoint_snapshots_without_a_shuffle(spark, sf001):
     scan = next(i for i, line in enumerate(tree) if "Scan parquet" in line)
     assert "BroadcastHashJoin" in tree[join] and join < scan
     assert not any("Exchange" in line for line in tree[join:scan])
+
+
+def test_fare_facts_join_the_snapshots_map_side(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(reports.fare_facts(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    tree = text.split("\n\n")[0].splitlines()
+    join = next(i for i, line in enumerate(tree) if "Join" in line)
+    scan = next(i for i, line in enumerate(tree) if "Scan parquet" in line)
+    assert "BroadcastHashJoin" in tree[join] and join < scan
+    assert not any("Exchange" in line for line in tree[join:scan])
