@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfare.functions import expressions as X
-from skyfare.operators.facts import fare_facts, search_dims
+from skyfare.operators.facts import MAX_BROADCAST_DIMS, checked_broadcast, fare_facts, search_dims
 from skyfare.schemas import PRICE
 
 GROUP4 = ["origin_iata", "destination_iata", "departure_date", "currency"]
@@ -179,7 +179,7 @@ def exact_median(counts: DataFrame, keys: list, value: str, count: str, out: str
 
 
 def price_outliers(fare_snapshots: DataFrame, search_configs: DataFrame, routes: DataFrame,
-                   factor: float = 5.0) -> DataFrame:
+                   factor: float = 5.0, work_dir: str | None = None) -> DataFrame:
     """Fares more than ``factor`` median absolute deviations from their group's median.
 
     Groups are (route, departure date, search currency) of the fare facts.
@@ -188,7 +188,10 @@ def price_outliers(fare_snapshots: DataFrame, search_configs: DataFrame, routes:
     before the dimension join, so a hot group costs a sort of its distinct
     prices, not a buffer of its rows.  The group statistics are then spread
     back to one row per search, and the snapshots are scanned a second time
-    and joined to that small table on ``search_id`` only.
+    and joined to that small table on ``search_id`` only.  Given a
+    ``work_dir`` (a shared folder), that table is written there once,
+    counted and, within ``MAX_BROADCAST_DIMS`` rows, broadcast, so the
+    second pass over the snapshots is map-only.
     """
     dims = search_dims(search_configs, routes).select("search_id", *GROUP4)
     priced = fare_snapshots.filter(F.col("price_total").isNotNull()).select(
@@ -202,6 +205,10 @@ def price_outliers(fare_snapshots: DataFrame, search_configs: DataFrame, routes:
                   .groupBy(*GROUP4, "dev").agg(F.sum("n").alias("n")))
     mad = exact_median(dev_counts, GROUP4, "dev", "n", "mad").filter(F.col("mad") > 0)
     per_search = dims.join(med.join(mad, GROUP4), GROUP4)
+    if work_dir is not None:
+        per_search.write.mode("overwrite").parquet(f"{work_dir}/group_stats")
+        per_search = checked_broadcast(per_search.sparkSession.read.parquet(f"{work_dir}/group_stats"),
+                                       MAX_BROADCAST_DIMS)
     return (priced.join(per_search, "search_id")
             .withColumn("dev", F.abs(F.col("p") - F.col("median_price")))
             .filter(F.col("dev") > factor * F.col("mad"))

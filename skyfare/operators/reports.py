@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfare.functions import expressions as X
-from skyfare.operators.facts import fare_facts, search_dims
+from skyfare.operators.facts import MAX_BROADCAST_DIMS, checked_broadcast, fare_facts, search_dims
 
 GROUP4 = ["origin_iata", "destination_iata", "departure_date", "currency"]
 
@@ -166,8 +166,8 @@ def _minute_stats(fare_snapshots: DataFrame, search_configs: DataFrame, routes:
     dims = search_dims(search_configs, routes)
     if route_filter is not None:
         dims = dims.join(route_filter, route_filter.columns)
-    snaps = fare_snapshots.join(dims.select("search_id"), "search_id", "left_semi") if route_filter is not None \
-        else fare_snapshots
+    snaps = fare_snapshots if route_filter is None else fare_snapshots.join(
+        checked_broadcast(dims.select("search_id"), MAX_BROADCAST_DIMS), "search_id", "left_semi")
     per_search = (snaps.withColumn("snapshot_time", X.minute_bucket("collected_at"))
                   .groupBy("search_id", "snapshot_time")
                   .agg(F.min("price_total").alias("min_price"),
@@ -202,7 +202,8 @@ def daily_price_trend(fare_snapshots: DataFrame, search_configs: DataFrame, rout
     dims = search_dims(search_configs, routes).join(
         route.select("origin_iata", "destination_iata").distinct(),
         ["origin_iata", "destination_iata"])
-    snaps = fare_snapshots.join(dims.select("search_id"), "search_id", "left_semi")
+    snaps = fare_snapshots.join(checked_broadcast(dims.select("search_id"), MAX_BROADCAST_DIMS),
+                                "search_id", "left_semi")
     res = X.rounded_mean_agg(
         snaps.withColumn("collected_date", F.to_date("collected_at")),
         ["collected_date"], "price_total", "avg_price",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyfare.operators import facts as FF
 from skyfare.operators import history as H
 from skyfare.operators import quality as Q
+from skyfare.session import new_run_dir
 from skyfare.sources.tables import Tables
 
 
@@ -57,7 +58,7 @@ def cheapest_carrier_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return H.price_outliers(*_warehouse(spark, base_dir))
+    return H.price_outliers(*_warehouse(spark, base_dir), work_dir=new_run_dir(spark, "price_outliers"))
 
 
 def route_price_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,5 +111,4 @@ def watch_list_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def buy_or_wait_model(spark: SparkSession, base_dir: str) -> DataFrame:
     from skyfare.operators.model import buy_or_wait
-    from skyfare.session import new_run_dir
     return buy_or_wait(*_warehouse(spark, base_dir), work_dir=new_run_dir(spark, "buy_or_wait"))

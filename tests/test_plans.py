@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -63,14 +64,31 @@ def test_counted_merge_moves_repoint_snapshots_without_a_shuffle(spark, sf001):
     assert not any("Exchange" in line for line in tree[join:scan])
 
 
-def test_fare_facts_join_the_snapshots_map_side(spark, sf001):
+def snapshot_path_to_join(text: str) -> list:
+    """Node names from the fare_snapshots scan up to and including its first join."""
+    tree_part, details = text.split("\n\n", 1)
+    ids = [int(m) for m in re.findall(r"\((\d+)\) Scan parquet[^(]*?Location: [^\n]*fare_snapshots", details, re.S)]
+    tree = tree_part.splitlines()[1:]
+
+    def start(line):
+        return len(line) - len(line.lstrip(" :+-"))
+
+    i = next(k for k, line in enumerate(tree) if line.strip().endswith(f"({ids[0]})"))
+    path = [tree[i].strip(" :+-*")]
+    while "Join" not in path[-1]:
+        here = start(tree[i])
+        i = next(k for k in range(i - 1, -1, -1) if start(tree[k]) < here)
+        path.append(tree[i].strip(" :+-*"))
+    return path
+
+
+@pytest.mark.parametrize("module,name", [(reports, "fare_facts"), (reports, "price_trend"),
+                                         (reports, "daily_price_trend"), (analytics, "currency_mismatch")])
+def test_snapshots_meet_their_dimension_side_without_a_shuffle(spark, sf001, module, name):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        text = plan_text(reports.fare_facts(spark, sf001))
+        path = snapshot_path_to_join(plan_text(getattr(module, name)(spark, sf001)))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    tree = text.split("\n\n")[0].splitlines()
-    join = next(i for i, line in enumerate(tree) if "Join" in line)
-    scan = next(i for i, line in enumerate(tree) if "Scan parquet" in line)
-    assert "BroadcastHashJoin" in tree[join] and join < scan
-    assert not any("Exchange" in line for line in tree[join:scan])
+    assert path[-1].startswith("BroadcastHashJoin")
+    assert not any(node.startswith(("Exchange", "BroadcastExchange")) for node in path)
