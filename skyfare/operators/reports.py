@@ -81,9 +81,13 @@ def latest_fares_by_route(fare_snapshots: DataFrame, search_configs: DataFrame,
     per_search = fare_snapshots.groupBy("search_id").agg(F.max("collected_at").alias("search_last"))
     route_last = (per_search.join(dims, "search_id")
                   .groupBy("origin_iata", "destination_iata").agg(F.max("search_last").alias("route_last")))
-    # (search_id, route_last): one row per search config, small next to the facts.
+    # (search_id, route_last): each dimension row meets at most one route's
+    # last time, so counting the dimension side bounds this table too, and
+    # within the bound it is broadcast into the second snapshot scan.
     wanted = dims.join(route_last, ["origin_iata", "destination_iata"]).select(
         "search_id", F.col("route_last").alias("collected_at"))
+    if dims.count() <= MAX_BROADCAST_DIMS:
+        wanted = F.broadcast(wanted)
     latest = fare_snapshots.join(wanted, ["search_id", "collected_at"], "left_semi")
     facts = fare_facts(latest, search_configs, routes, broadcast_max_rows=None)
     return facts.select(

@@ -83,6 +83,7 @@ def snapshot_path_to_join(text: str) -> list:
 
 
 @pytest.mark.parametrize("module,name", [(reports, "fare_facts"), (reports, "price_trend"),
+                                         (reports, "latest_fares_by_route"),
                                          (reports, "daily_price_trend"), (analytics, "currency_mismatch")])
 def test_snapshots_meet_their_dimension_side_without_a_shuffle(spark, sf001, module, name):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
