@@ -52,9 +52,13 @@ def write_archive(records: DataFrame, archive_dir: str) -> None:
 
     Dynamic partition overwrite replaces exactly the runs written, so
     archiving the same responses again replaces rather than duplicates them.
+    The rows are rebalanced on (fetch_date, run_id): each run is written by
+    one task into one file, unless it is large, in which case AQE splits it
+    over several tasks of the advisory partition size, so a run holding a
+    third of the data does not fall to a single task.
     """
     (records.withColumn("fetch_date", F.to_date("fetched_at"))
-     .repartition("fetch_date", "run_id")
+     .hint("rebalance", "fetch_date", "run_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("fetch_date", "run_id").parquet(archive_dir))
 

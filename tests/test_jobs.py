@@ -21,6 +21,7 @@ from skyfare.plans import ingest as PI
 from skyfare.plans import warehouse as PW
 from skyfare.sources.tables import Tables
 from skyfare.sources.warehouse import Warehouse
+from tests.conftest import data_dir
 from tests.oracle import assert_same, duckdb_rows
 
 
@@ -153,6 +154,24 @@ def test_archive_round_trip(spark, sf001):
     assert rows(replayed.select(*direct.columns)) == rows(direct)
 
 
+def test_archive_splits_large_runs_and_keeps_each_response_once(spark):
+    base = data_dir("sf0.1")
+    folder = scratch()
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64k")
+    try:
+        records = PI.archive_responses(spark, base, folder)
+        n = records.count()
+    finally:
+        spark.conf.set(key, before)
+    per_run = [len([f for f in files if f.endswith(".parquet")])
+               for d, _, files in os.walk(folder) if os.path.basename(d).startswith("run_id=")]
+    assert max(per_run) > 1
+    assert n == records.select("response_id").distinct().count() == O.archive_records(
+        Tables(spark, base).fetch_responses).count()
+
+
 # ----------------------------------------------------------------- upserts
 
 def test_upserts_match_brute_force_and_are_idempotent(spark, sf001):
