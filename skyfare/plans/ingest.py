@@ -174,7 +174,8 @@ def fetch_run(spark: SparkSession, base_dir: str, transport_factory, out_dir: st
     run = answers.select(
         (last_response + F.col("request_seq") + 1).cast("bigint").alias("response_id"),
         (last_run + 1).cast("bigint").alias("run_id"),
-        F.lit(started).cast("timestamp_ntz").alias("run_started_at"),
+        # From text, so the driver's local time zone cannot shift the zoneless time.
+        F.lit(started.isoformat(sep=" ")).cast("timestamp_ntz").alias("run_started_at"),
         *[c for c in schemas.FETCH_RESPONSES.fieldNames() if c not in ("response_id", "run_id", "run_started_at")])
     run.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
