@@ -212,7 +212,7 @@ def replay_latest_file(raw_offer_files: DataFrame, collected_at: str = "2026-04-
     """
     files = archive_files(raw_offer_files)
     latest = files.filter(F.col("file_name") == files.agg(F.max("file_name")).scalar()).dropDuplicates(["file_name"])
-    rows = (_archive_offers(latest, F.lit(collected_at).cast("timestamp_ntz"))
+    rows = (_archive_offers(latest, F.lit(str(collected_at)).cast("timestamp_ntz"))
             .filter(F.col("reason").isNull())
             .select("file_name", "offer_pos", *NORMALIZED_COLUMNS))
     w = Window.partitionBy("file_name")
