@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyfare.session import new_run_dir
 from skyfare.sources.tables import spread, table_path
 
+BROADCAST_ROWS = 100_000    # of a few narrow columns each: some MB
+
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """Table ``table`` of a table folder, as stored."""
@@ -27,3 +30,8 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast if its counted rows are few; otherwise as it is, for a shuffled join."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
