@@ -63,11 +63,10 @@ class LanguageModel:
         best = fit.argmax(axis=1)
         if (best == best[0]).all():       # no mixture explains any stretch better
             return {self.languages[best[0]]: 1.0}
-        fit -= fit.max(axis=1, keepdims=True)
-        order = np.argsort(-_mixture(np.exp(fit))[0], kind="stable")
+        order = np.argsort(-_mixture(fit)[0], kind="stable")
         chosen, score = None, -np.inf
         for n in range(1, len(order) + 1):
-            weights, likelihood = _mixture(np.exp(fit[:, order[:n]]))
+            weights, likelihood = _mixture(fit[:, order[:n]])
             penalised = likelihood - n * (np.log(len(fit)) + 3)
             if penalised <= score:
                 break
@@ -76,9 +75,10 @@ class LanguageModel:
         return dict(sorted(found.items(), key=lambda x: (-x[1], x[0])))
 
 
-def _mixture(p: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights of the columns of ``p`` under which its rows are likeliest, and that log-likelihood."""
-    p = np.maximum(p, 1e-300)
+def _mixture(fit: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights of the columns under which the rows of log-likelihoods ``fit`` are likeliest, and that log-likelihood."""
+    best = fit.max(axis=1, keepdims=True)
+    p = np.exp(fit - best)
     weights = np.full(p.shape[1], 1 / p.shape[1])
     for _ in range(_STEPS):
         joint = p * weights
@@ -87,7 +87,7 @@ def _mixture(p: np.ndarray) -> tuple[np.ndarray, float]:
         weights = updated
         if done:
             break
-    return weights, float(np.log(np.maximum(p @ weights, 1e-300)).sum())
+    return weights, float(np.log(p @ weights).sum() + best.sum())
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
