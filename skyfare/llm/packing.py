@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfare.llm.common import documents, stage
-from skyfare.llm.tokens import token_documents, tokenizer_definition
+from skyfare.llm.tokens import id_type, token_documents, tokenizer_definition
 
 VECTOR_SIZE = 256
 DIMENSIONS = 4
@@ -58,19 +58,19 @@ def curve_keys(documents_ids: list[np.ndarray]) -> np.ndarray:
     projection = rng.standard_normal((VECTOR_SIZE, DIMENSIONS))
     vectors = np.zeros((len(documents_ids), VECTOR_SIZE))
     for row, ids in zip(vectors, documents_ids):
-        buckets = (ids * np.uint32(2654435761)) >> np.uint32(24)     # multiplicative hashing to 8 bits
+        buckets = (ids.astype(np.uint32) * np.uint32(2654435761)) >> np.uint32(24)     # multiplicative hashing to 8 bits
         row[:] = np.sqrt(np.bincount(buckets, minlength=VECTOR_SIZE))
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     scaled = np.clip((vectors @ projection + 4) / 8, 0, 1)           # four standard deviations each way
     return hilbert_keys((scaled * ((1 << AXIS_BITS) - 1)).astype(np.int64), AXIS_BITS)
 
 
-def _with_keys(coded: DataFrame) -> DataFrame:
+def _with_keys(coded: DataFrame, kind: str) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("curve", pa.int64())])
 
     def run(batches):
         for batch in batches:
-            keys = curve_keys([np.frombuffer(ids.as_buffer(), "<u4") for ids in batch.column(1)])
+            keys = curve_keys([np.frombuffer(ids.as_buffer(), kind) for ids in batch.column(1)])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys)], schema=schema)
 
     return coded.mapInArrow(run, "doc_id long, ids binary, curve long")
@@ -106,9 +106,9 @@ def fill_sequences(texts: Iterable[tuple[int, np.ndarray]], length: int) -> Iter
         sequence, held = rest, held - size
 
 
-def _fill(length: int):
+def _fill(length: int, kind: str):
     def run(batches):
-        texts = ((doc_id, np.frombuffer(ids.as_buffer(), "<u4")) for batch in batches
+        texts = ((doc_id, np.frombuffer(ids.as_buffer(), kind)) for batch in batches
                  for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1)))
         sequence_id = TaskContext.get().partitionId() << 33
         rows = []
@@ -119,7 +119,7 @@ def _fill(length: int):
         for sequence in fill_sequences(texts, length):
             offset = 0
             for doc_id, start, ids, total in sequence:
-                rows.append((doc_id, start, ids.tobytes(), total, sequence_id, offset))
+                rows.append((doc_id, start, ids.astype("<u4").tobytes(), total, sequence_id, offset))
                 offset += len(ids)
             sequence_id += 1
             if len(rows) >= 1000:
@@ -142,12 +142,13 @@ def pack_documents(docs: DataFrame, end_id: int, length: int = 2048, tokenizer:
     """
     if length & (length - 1):
         raise ValueError("length must be a power of two")
-    coded = token_documents(docs, end_id, tokenizer_definition(tokenizer), id_col, text_col)
-    keyed = stage(_with_keys(coded), "packing")
+    definition = tokenizer_definition(tokenizer)
+    kind = id_type(definition, end_id)
+    keyed = stage(_with_keys(token_documents(docs, end_id, definition, id_col, text_col), kind), "packing")
     # The id behind the key lets a crowd of equal documents spread over several tasks.
     return (keyed.repartitionByRange("curve", "doc_id").sortWithinPartitions("curve", "doc_id")
             .select("doc_id", "ids").mapInArrow(
-                _fill(length), "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"))
+                _fill(length, kind), "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"))
 
 
 def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skyfare.llm.common import documents, stage
 from skyfare.llm.huffman import Codebook, code_lengths, decode_block, encode_block
-from skyfare.llm.tokens import token_documents, tokenizer_definition
+from skyfare.llm.tokens import id_type, token_documents, tokenizer_definition
 from skyfare.session import new_run_dir
 
 MAX_CODE_BITS = 16
@@ -36,7 +36,7 @@ _BLOCKS_DDL = ("shard int, position long, n_tokens long, doc_ids array<long>, do
                "checkpoints array<long>, payload binary")
 
 
-def _count_ids(coded: DataFrame) -> DataFrame:
+def _count_ids(coded: DataFrame, kind: str) -> DataFrame:
     """``(id, n)``: how often each id occurs; every task adds up its own part first."""
     schema = pa.schema([("id", pa.int64()), ("n", pa.int64())])
 
@@ -44,7 +44,7 @@ def _count_ids(coded: DataFrame) -> DataFrame:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                counts = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+                counts = np.bincount(np.frombuffer(ids.as_buffer(), kind))
                 if len(counts) > len(total):
                     total = np.pad(total, (0, len(counts) - len(total)))
                 total[:len(counts)] += counts
@@ -54,7 +54,7 @@ def _count_ids(coded: DataFrame) -> DataFrame:
     return coded.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def _encode(symbols: np.ndarray, lengths: np.ndarray):
+def _encode(symbols: np.ndarray, lengths: np.ndarray, kind: str):
     def run(batches):
         tables = Codebook.of(symbols, lengths).encoding_tables()
         shard, position = TaskContext.get().partitionId(), 0
@@ -70,7 +70,7 @@ def _encode(symbols: np.ndarray, lengths: np.ndarray):
         for batch in batches:
             for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
                 doc_ids.append(doc_id)
-                texts.append(np.frombuffer(ids.as_buffer(), "<u4"))
+                texts.append(np.frombuffer(ids.as_buffer(), kind))
                 held += len(texts[-1])
                 if held >= BLOCK_TOKENS:
                     n, row = block(doc_ids, texts)
@@ -93,8 +93,10 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer: str
     from the counts of all ids, of which the vocabulary bounds the number.
     """
     spark = docs.sparkSession
-    coded = stage(token_documents(docs, end_id, tokenizer_definition(tokenizer), id_col, text_col), "token-ids")
-    counts = _count_ids(coded).orderBy("id").toPandas()
+    definition = tokenizer_definition(tokenizer)
+    kind = id_type(definition, end_id)
+    coded = stage(token_documents(docs, end_id, definition, id_col, text_col), "token-ids")
+    counts = _count_ids(coded, kind).orderBy("id").toPandas()
     symbols = counts["id"].to_numpy(np.int64)
     bits = max(MAX_CODE_BITS, (len(symbols) - 1).bit_length())
     lengths = code_lengths(counts["n"].to_numpy(np.int64), bits)
@@ -102,7 +104,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer: str
         .coalesce(1).write.parquet(f"{folder}/codebook")
     tie = F.xxhash64("ids")
     (coded.repartitionByRange("doc_id", tie).sortWithinPartitions("doc_id", tie)
-     .mapInArrow(_encode(symbols, lengths), _BLOCKS_DDL).write.parquet(f"{folder}/blocks"))
+     .mapInArrow(_encode(symbols, lengths, kind), _BLOCKS_DDL).write.parquet(f"{folder}/blocks"))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

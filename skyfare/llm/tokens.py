@@ -6,6 +6,7 @@ import os
 from array import array
 from functools import lru_cache
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,12 @@ from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 400_000     # words a worker remembers; later ones are encoded anew in each batch
-_BATCH_CHARS = 1 << 20
+_BATCH_CHARS = 1 << 22
 _JOINED = 500
 
+# Spark gives out the cores; threads of a task's own would take others'.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 
 def tokenizer_definition(path: str | None = None) -> str:
     """The definition file's text, read once where the job starts, so that executors need no copy.
@@ -44,6 +48,9 @@ class WordEncoder:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._cache: dict[bytes, bytes] = {}
+        self.largest_id = max(self._tokenizer.get_vocab().values())
+        self._ignores_case = self._tokenizer.encode("AB Z").ids == self._tokenizer.encode("ab z").ids
+        self._special = [t.content.lower().encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids (unsigned 32-bit) of each text; none for a null text."""
@@ -51,13 +58,18 @@ class WordEncoder:
         part: list[list[bytes]] = []
         size = 0
         for text in texts:
-            part.append((text or "").encode("utf-8").split())
+            part.append(self._folded((text or "").encode("utf-8")).split())
             size += len(text or "")
             if size >= _BATCH_CHARS:
                 found += self._encode_words(part)
                 part, size = [], 0
         return found + self._encode_words(part)
 
+    def _folded(self, data: bytes) -> bytes:
+        """``data`` in lower case where that changes no id: fewer words to remember."""
+        lower = data.lower() if self._ignores_case else data
+        return data if any(special in lower for special in self._special) else lower
+
     def _encode_words(self, texts: list[list[bytes]]) -> list[np.ndarray]:
         get = self._cache.get
         coded = [list(map(get, words)) for words in texts]
@@ -72,39 +84,56 @@ class WordEncoder:
         return [np.frombuffer(b"".join(ids), np.uint32) for ids in coded]
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode ``words`` into the cache; those of letters only share calls, as each is one piece there."""
-        texts = {word: word.decode("utf-8") for word in words}
-        plain = [word for word, text in texts.items() if text.isalpha()]
-        for start in range(0, len(plain), _JOINED):
-            group = plain[start:start + _JOINED]
-            coded = self._tokenizer.encode(" ".join(texts[w] for w in group), add_special_tokens=False)
-            ids, pieces = np.array(coded.ids, np.uint32), np.array(coded.word_ids)
-            if len(pieces) and pieces[-1] == len(group) - 1:
-                ends = np.searchsorted(pieces, np.arange(len(group)), "right").tolist()
-                for word, a, b in zip(group, [0, *ends], ends):
-                    self._cache[word] = ids[a:b].tobytes()
-        for word, text in texts.items():
-            if word not in self._cache:
-                coded = self._tokenizer.encode(text, add_special_tokens=False)
-                self._cache[word] = array("I", coded.ids).tobytes()
+        """Encode ``words`` into the cache.
+
+        A word of letters is one piece to the tokenizer, and so is the ASCII
+        punctuation behind it.  Many words of letters share a text, with full
+        stops between them, and the full stop's id tells their ids apart.
+        """
+        parts = {}
+        for word in words:
+            text = word.decode("utf-8")
+            stem = text.rstrip(punctuation)
+            parts[word] = (stem, text[len(stem):]) if stem.isalpha() else (text, "")
+        pieces = {piece for pair in parts.values() for piece in pair if piece}
+        plain = [piece for piece in pieces if piece.isalpha()]
+        groups = [plain[i:i + _JOINED] for i in range(0, len(plain), _JOINED)]
+        ids = {"": b""}
+        texts = [" . ".join([*group, ""]) for group in groups]
+        for group, coded in zip(groups, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            found = np.array(coded.ids, np.uint32)
+            ends = np.flatnonzero(found == found[-1])
+            if len(ends) == len(group):
+                data, starts = found.tobytes(), np.append(0, ends[:-1] + 1)
+                ids.update((piece, data[a:b]) for piece, a, b in zip(group, (4 * starts).tolist(), (4 * ends).tolist()))
+        for piece in pieces - ids.keys():
+            ids[piece] = array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        self._cache.update((word, ids[stem] + ids[tail]) for word, (stem, tail) in parts.items())
+
+
+def id_type(definition: str, end_id: int) -> str:
+    """NumPy's name of the narrowest little-endian type for the tokenizer's ids and ``end_id``."""
+    most = max(encoder(definition).largest_id, end_id)
+    return "<u2" if most < 1 << 16 else "<u4"
 
 
 def token_documents(docs: DataFrame, end_id: int, definition: str,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, ids)`` for every row of ``docs``: its text's ids and then ``end_id``.
 
-    ``ids`` holds little-endian unsigned 32-bit integers.  A null text has no
-    ids before ``end_id``.
+    ``ids`` holds integers of :func:`id_type`.  A null text has no ids before
+    ``end_id``.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())])
-    end = np.array([end_id], "<u4").tobytes()
+    kind = id_type(definition, end_id)
+    end = np.array([end_id], kind).tobytes()
 
     def run(batches):
         encode = encoder(definition).encode
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                ids = [found.tobytes() + end for found in encode(part.column(1).to_pylist())]
+            for start in range(0, batch.num_rows, 2000):
+                part = batch.slice(start, 2000)
+                ids = [found.astype(kind).tobytes() + end for found in encode(part.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], schema=schema)
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))

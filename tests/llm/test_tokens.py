@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from skyfare.llm import huffman, packing, token_files
 from skyfare.llm.tokens import TOKENIZER_FILE
 
-TEXTS = ["Hello wörld's 42 foo!", None, "", " \n\t", "# # #", "a<|endoftext|>b", "İstanbul Σς 한국 é\x85x", "word " * 5000]
+TEXTS = ["Hello wörld's 42 foo!", None, "", " \n\t", "# # #", "A<|endoftext|>b", "A<|ENDOFTEXT|>b", "İstanbul Σς 한국 é\x85x", "word " * 5000]
 
 
 @pytest.fixture(scope="module")
