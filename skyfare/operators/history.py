@@ -17,6 +17,9 @@ from skyfare.schemas import PRICE
 
 GROUP4 = ["origin_iata", "destination_iata", "departure_date", "currency"]
 
+# Medians of medians may fall on quarters of a cent; in this unit all are whole numbers, which doubles hold exactly.
+QUARTER_CENTS = 400
+
 
 def price_change_by_run(fare_snapshots: DataFrame) -> DataFrame:
     """Per search and collection: lowest price and its change from the search's previous collection."""
@@ -195,7 +198,7 @@ def price_outliers(fare_snapshots: DataFrame, search_configs: DataFrame, routes:
     """
     dims = search_dims(search_configs, routes).select("search_id", *GROUP4)
     priced = fare_snapshots.filter(F.col("price_total").isNotNull()).select(
-        "snapshot_id", "search_id", "price_total", F.col("price_total").cast("double").alias("p"))
+        "snapshot_id", "search_id", "price_total", (F.col("price_total") * QUARTER_CENTS).cast("double").alias("p"))
     counts = (priced.groupBy("search_id", "p").agg(F.count(F.lit(1)).alias("n"))
               .join(dims, "search_id")
               .groupBy(*GROUP4, "p").agg(F.sum("n").alias("n")))
@@ -212,8 +215,8 @@ def price_outliers(fare_snapshots: DataFrame, search_configs: DataFrame, routes:
     return (priced.join(per_search, "search_id")
             .withColumn("dev", F.abs(F.col("p") - F.col("median_price")))
             .filter(F.col("dev") > factor * F.col("mad"))
-            .select("snapshot_id", *GROUP4, "price_total", "median_price", "mad",
-                    (F.col("dev") / F.col("mad")).alias("score")))
+            .select("snapshot_id", *GROUP4, "price_total", (F.col("median_price") / QUARTER_CENTS).alias("median_price"),
+                    (F.col("mad") / QUARTER_CENTS).alias("mad"), (F.col("dev") / F.col("mad")).alias("score")))
 
 
 def route_price_percentiles(facts: DataFrame, accuracy: int = 100000) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfare import schemas
-from skyfare.operators.offers import response_offers, response_outcomes
 from skyfare.operators.warehouse import assign_ids
 
 CONFIG_KEY = ["origin", "destination", "departure_date", "adults", "cabin", "currency", "non_stop"]
@@ -131,12 +130,3 @@ def snapshot_rows(offers: DataFrame, routes: DataFrame, search_configs: DataFram
         F.col("departure_time").try_cast("timestamp_ntz").alias("departure_time"),
         F.col("arrival_time").try_cast("timestamp_ntz").alias("arrival_time"),
         "stops", "duration_minutes", "price_total", "currency", "collected_at", "run_id")
-
-
-def load_inputs(fetch_responses: DataFrame):
-    """Outcomes per response and kept offers of stored requests, for the runs in the input."""
-    outcomes = response_outcomes(fetch_responses)
-    stored = stored_requests(outcomes)
-    offers = (response_offers(fetch_responses).filter(F.col("reason").isNull())
-              .join(stored.select("response_id"), "response_id", "left_semi"))
-    return outcomes, stored, offers

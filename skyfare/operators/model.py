@@ -4,11 +4,13 @@ Training rows are (search, collection) pairs from the fare history, not
 individual fares, so the model's input grows with the number of runs and
 searches rather than offers.  A row's label is whether any later
 collection of the same search, before its departure date, saw a strictly
-lower minimum price.  Features describe where the price stands:
+lower minimum price; while a search has neither fallen nor departed, the
+answer is unknown and the row has no label.  Features describe where the price stands:
 days to departure, change since the previous collection, the price against
 the search's running mean and minimum, offers seen, departure weekday and
-the search settings.  The split is by time (the latest collections are
-held out), so the reported quality is measured on data the model never saw.
+the search settings.  The split is by time: training rows were collected,
+and their searches departed, before the held-out collections began, so the
+reported quality is measured on data the model never saw.
 """
 
 from __future__ import annotations
@@ -38,7 +40,9 @@ def collection_features(fare_snapshots: DataFrame, search_configs: DataFrame, ro
     rows = rows.filter(F.col("days_before") >= 0)
     w = Window.partitionBy("search_id").orderBy("collected_at")
     past = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    future = w.rowsBetween(1, Window.unboundedFollowing)
+    # From the last collection backwards, so that each row extends a running minimum.
+    future = Window.partitionBy("search_id").orderBy(F.desc("collected_at")).rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.to_date(fare_snapshots.agg(F.max("collected_at")).scalar())
     rows = (rows
             .withColumn("prev_p", F.lag("p").over(w))
             .withColumn("change_pct", F.coalesce(F.try_divide(F.col("p") - F.col("prev_p"), F.col("prev_p")), F.lit(0.0)))
@@ -46,9 +50,9 @@ def collection_features(fare_snapshots: DataFrame, search_configs: DataFrame, ro
             .withColumn("vs_min", F.try_divide(F.col("p"), F.min("p").over(past)) - 1)
             .withColumn("collections", F.count(F.lit(1)).over(past).cast("double"))
             .withColumn("future_min", F.min("p").over(future))
-            .withColumn("label", F.when(F.col("future_min").isNotNull(),
-                                        (F.col("future_min") < F.col("p")).cast("double")))
-            .withColumn("is_latest", F.col("future_min").isNull() & F.lead("p").over(w).isNull())
+            .withColumn("departed", F.col("departure_date") < newest)
+            .withColumn("label", F.when(F.col("future_min") < F.col("p"), 1.0).when(F.col("departed"), 0.0))
+            .withColumn("is_current", F.col("future_min").isNull() & ~F.col("departed"))
             .withColumn("adults_f", F.col("adults").cast("double"))
             .withColumn("non_stop_f", F.col("non_stop").cast("double"))
             .withColumn("weekday_s", iso_weekday("departure_date").cast("string"))
@@ -73,13 +77,14 @@ def pipeline() -> Pipeline:
 
 
 def time_split(labelled: DataFrame, holdout: float = 0.2):
-    """Train on the earliest collections, hold out the latest ``holdout`` share (by time)."""
+    """Hold out the latest ``holdout`` share by time; train on searches that had departed by then."""
     cut = labelled.approxQuantile("t", [1 - holdout], 0.001)[0]
-    return labelled.filter(F.col("t") < cut), labelled.filter(F.col("t") >= cut)
+    departure = F.unix_micros(F.col("departure_date").cast("timestamp"))
+    return labelled.filter(departure < cut), labelled.filter(F.col("t") >= cut)
 
 
 def buy_or_wait(fare_snapshots: DataFrame, search_configs: DataFrame, routes: DataFrame, work_dir: str) -> DataFrame:
-    """Score every search's latest collection: probability its fare falls, and buy or wait.
+    """Score the latest collection of every search yet to depart: probability its fare falls, and buy or wait.
 
     The features are written once under ``work_dir`` (a shared folder), so
     training, evaluation and scoring read them instead of recomputing the
@@ -95,7 +100,7 @@ def buy_or_wait(fare_snapshots: DataFrame, search_configs: DataFrame, routes: Da
     train, test = time_split(labelled)
     model = pipeline().fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
-    current = model.transform(feats.filter("is_latest"))
+    current = model.transform(feats.filter("is_current"))
     p_fall = vector_to_array("probability")[1]
     scored = current.select(
         "search_id", "origin_iata", "destination_iata", "departure_date", "currency", "cabin", "collected_at",

@@ -22,6 +22,19 @@ RESPONSE_META = ["response_id", "run_id", "run_started_at", "request_seq", *REQU
                  "status_code", "error"]
 
 
+# The parser stops behind the first value.  As the first item of an array, a
+# text that goes on behind its value keeps this mark from being the second.
+END_MARK = "end of text"
+
+
+def parse_json(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: ``text_col`` as VARIANT, NULL unless the whole text is one JSON value."""
+    marked = F.concat(F.lit("["), F.col(text_col), F.lit(f', "{END_MARK}"]'))
+    items = df.select("*", F.try_parse_json(marked).alias("__items"))
+    whole = F.try_variant_get("__items", "$[1]", "string") == END_MARK
+    return items.select("*", F.when(whole, F.try_variant_get("__items", "$[0]", "variant")).alias(out_col)).drop("__items")
+
+
 # --------------------------------------------------------------- responses
 
 def parsed_responses(fetch_responses: DataFrame) -> DataFrame:
@@ -32,7 +45,7 @@ def parsed_responses(fetch_responses: DataFrame) -> DataFrame:
     and ``returned`` its length, 0 when absent.  The body is parsed once,
     after the rows are spread over the cluster.
     """
-    parsed = spread(fetch_responses).select("*", F.try_parse_json("body").alias("doc"))
+    parsed = parse_json(spread(fetch_responses), "body", "doc")
     with_data = parsed.select("*", F.try_variant_get("doc", "$.data", "array<variant>").alias("data"))
     return with_data.select(
         "*", F.coalesce((F.col("status_code") == 200) & F.col("doc").isNotNull(), F.lit(False)).alias("readable"),
@@ -67,8 +80,8 @@ def response_offers(fetch_responses: DataFrame, with_json: bool = False, dedupe:
     False, for callers that remove the copies themselves.
     """
     ok = spread(fetch_responses.filter(F.col("status_code") == 200))
-    data = F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>")
-    exploded = ok.select(*[c for c in RESPONSE_META if c not in ("status_code", "error")],
+    data = F.try_variant_get("doc", "$.data", "array<variant>")
+    exploded = parse_json(ok, "body", "doc").select(*[c for c in RESPONSE_META if c not in ("status_code", "error")],
                          F.posexplode(data).alias("offer_pos", "o"))
     staged, offer = staged_offers(exploded)
     cols = [F.col("offer_pos").cast("int").alias("offer_pos")]
@@ -167,7 +180,8 @@ def archive_files(raw_offer_files: DataFrame) -> DataFrame:
 
 def archive_arrays(files: DataFrame) -> DataFrame:
     """Each file row with ``arr``: its content as an ``array<variant>``, NULL unless a JSON array."""
-    return spread(files).withColumn("arr", F.try_variant_get(F.try_parse_json("content"), "$", "array<variant>"))
+    return parse_json(spread(files), "content", "doc").withColumn(
+        "arr", F.try_variant_get("doc", "$", "array<variant>")).drop("doc")
 
 
 def raw_archive_scan(raw_offer_files: DataFrame) -> DataFrame:

@@ -99,30 +99,43 @@ def fetch_offers(plan: DataFrame, transport_factory: Callable[[], Transport], pa
                 try:
                     status, body, error = send(query)
                 except Exception as exc:
-                    status, body, error = None, None, f"{type(exc).__name__}: {exc}"[:2000]
+                    status, body, error = None, None, f"{type(exc).__name__}: {exc}"
                 out.append({"request_seq": rec["request_seq"],
                             "fetched_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
                             "status_code": status, "body": body, "error": error})
-            yield pd.DataFrame(out, columns=[f.name for f in FETCH_SCHEMA.fields])
+            answers = pd.DataFrame(out, columns=[f.name for f in FETCH_SCHEMA.fields])
+            yield answers.astype({"status_code": "Int32"})
 
     answers = params.repartition(parallelism, "request_seq").mapInPandas(run, FETCH_SCHEMA)
     return plan.join(answers, "request_seq")
 
 
-def replay_recorded(plan: DataFrame, fetch_responses: DataFrame) -> DataFrame:
-    """Answer each planned request from recorded responses instead of the live service.
+class RecordedService:
+    """A transport that answers from replies recorded for the planned requests.
 
-    The answer is the most recent recorded response to an identical request
-    (route as typed, date and all settings); requests never recorded get no
-    status and an error.  Recorded copies of one response count once.
+    It stands in for the flight-offer service where none can be reached.  The
+    replies are held by request parameters; their number is bounded by the
+    watch list.
     """
-    key = ["origin", "destination", "departure_date", "adults", "cabin", "currency", "non_stop", "max_offers"]
-    latest = (fetch_responses.dropDuplicates(["response_id"])
-              .groupBy(*key)
-              .agg(F.max_by(F.struct("fetched_at", "status_code", "body", "error"), "fetched_at").alias("a")))
-    joined = plan.join(latest, key, "left")
-    return joined.select(
-        *PLAN_COLUMNS, F.col("a.fetched_at").alias("fetched_at"), F.col("a.status_code").alias("status_code"),
-        F.col("a.body").alias("body"),
-        F.when(F.col("a").isNull(), F.lit("no recorded answer for this request")).otherwise(F.col("a.error"))
-         .alias("error"))
+
+    def __init__(self, replies: dict[tuple, tuple]):
+        self.replies = replies
+
+    @classmethod
+    def of(cls, plan: DataFrame, service_replies: DataFrame) -> RecordedService:
+        """The replies to the requests of ``plan``; of several to one request, the one with the least ``reply_id``."""
+        params = request_params(service_replies.withColumnRenamed("reply_id", "request_seq"))
+        replies = params.join(service_replies.select(F.col("reply_id").alias("request_seq"), "status_code", "body"), "request_seq")
+        planned = request_params(plan).select(*PARAM_NAMES).distinct()
+        rows = replies.join(planned, PARAM_NAMES, "left_semi").orderBy(F.desc("request_seq")).collect()
+        return cls({tuple(r[k] for k in PARAM_NAMES): (r.status_code, r.body) for r in rows})
+
+    def __call__(self) -> Transport:
+        def send(query: dict) -> tuple:
+            status, body = self.replies.get(tuple(query[k] for k in PARAM_NAMES), (None, None))
+            if status is None:
+                return None, None, "Flight search request timed out."
+            if status != 200:
+                return status, None, f"Search failed ({status}): {body}"
+            return status, body, None
+        return send

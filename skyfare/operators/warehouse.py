@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyfare import schemas
+from skyfare.session import new_run_dir
 from skyfare.sources.tables import empty, read_parquet, table_path, typed
 
 NOT_NULL_EXTRA = {"snapshot_id", "search_id", "collected_at", "run_id", "started_at", "status"}
@@ -77,8 +78,9 @@ def assign_ids(df: DataFrame, order_cols: list, start, id_col: str) -> DataFrame
     Rows are range-partitioned and sorted; each partition's size is counted
     (one small row per partition), turned into offsets by a window over
     those counts, and joined back.  ``start`` may be a literal or a scalar
-    subquery column.  ``df`` must be deterministic (read from storage or
-    checkpointed) so that both passes see the same rows.
+    subquery column.  Range bounds come from a sample and may differ from one
+    evaluation to the next, so the placed rows are written once, and both the
+    counts and the numbering read what was written.
     """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -88,6 +90,9 @@ def assign_ids(df: DataFrame, order_cols: list, start, id_col: str) -> DataFrame
               .withColumn("__pid", F.spark_partition_id())
               .withColumn("__local", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("__pid").cast("bigint"), 33) + 1))
+    folder = new_run_dir(spark, "ids")
+    ranged.write.parquet(folder)
+    ranged = spark.read.schema(ranged.schema).parquet(folder)
     sizes = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.withColumn(
         "__offset",

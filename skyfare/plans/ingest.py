@@ -13,7 +13,7 @@ from skyfare.operators import ingest as I
 from skyfare.operators import offers as O
 from skyfare.operators import planning as PL
 from skyfare.session import apply_settings, new_run_dir
-from skyfare.sources.tables import Tables
+from skyfare.sources.tables import Tables, read_parquet, table_path, typed
 from skyfare.sources.warehouse import Warehouse
 
 
@@ -27,19 +27,16 @@ def request_params(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fetch_offers(spark: SparkSession, base_dir: str, transport_factory=None, out_dir: str | None = None) -> DataFrame:
-    """Fetch every planned request and write the answers; return them as read back.
+    """Send every planned request from the executors and write the answers; return them as read back.
 
-    With a ``transport_factory`` the live service is called from the
-    executors; without one the requests are answered from the recorded
-    responses in ``base_dir`` (an offline replay of the service).
+    Without a ``transport_factory`` the replies recorded in the folder's
+    ``service_replies`` table stand in for the service.
     """
     plan = search_plan(spark, base_dir)
     if transport_factory is None:
-        answers = PL.replay_recorded(plan, Tables(spark, base_dir).fetch_responses)
-    else:
-        answers = PL.fetch_offers(plan, transport_factory)
+        transport_factory = PL.RecordedService.of(plan, spark.read.parquet(table_path(base_dir, "service_replies")))
     out = out_dir or f"{new_run_dir(spark, 'fetch_offers')}/answers"
-    answers.write.mode("overwrite").parquet(out)
+    PL.fetch_offers(plan, transport_factory).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -50,13 +47,26 @@ ARCHIVE_COLUMNS = ["response_id", "file_name", "offer_count", "run_id", "request
 def write_archive(records: DataFrame, archive_dir: str) -> None:
     """Write archive records (with their offer arrays) into ``fetch_date=``/``run_id=`` folders.
 
-    Dynamic partition overwrite replaces exactly the runs written, so
-    archiving the same responses again replaces rather than duplicates them.
+    Dynamic partition overwrite replaces exactly the runs written.  What the
+    archive already holds of these runs is written along with the new
+    records, so a late response joins its run, and archiving a response again
+    replaces rather than duplicates it.
     The rows are rebalanced on (fetch_date, run_id): each run is written by
     one task into one file, unless it is large, in which case AQE splits it
     over several tasks of the advisory partition size, so a run holding a
     third of the data does not fall to a single task.
     """
+    spark = records.sparkSession
+    if read_parquet(spark, archive_dir) is not None:
+        staged = new_run_dir(spark, "archive-merge")
+        old = read_archive(spark, archive_dir)
+        records.write.parquet(f"{staged}/new")
+        new = spark.read.parquet(f"{staged}/new")
+        touched = new.select("run_id", F.to_date("fetched_at").alias("fetch_date")).distinct()
+        kept = (old.join(touched, ["run_id", "fetch_date"], "left_semi")
+                .join(new.select("response_id"), "response_id", "left_anti"))
+        new.unionByName(kept.select(*new.columns)).write.parquet(f"{staged}/merged")
+        records = spark.read.parquet(f"{staged}/merged")
     (records.withColumn("fetch_date", F.to_date("fetched_at"))
      .hint("rebalance", "fetch_date", "run_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -64,7 +74,9 @@ def write_archive(records: DataFrame, archive_dir: str) -> None:
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    return spark.read.parquet(archive_dir)
+    # Folder names carry no types.
+    return (spark.read.parquet(archive_dir).withColumn("run_id", F.col("run_id").cast("bigint"))
+            .withColumn("fetch_date", F.col("fetch_date").cast("date")))
 
 
 def archive_responses(spark: SparkSession, base_dir: str, archive_dir: str | None = None) -> DataFrame:
@@ -100,18 +112,37 @@ def upsert_search_configs(spark: SparkSession, base_dir: str) -> DataFrame:
                         "currency", "non_stop")
 
 
+def _runs_to_load(fetch_responses: DataFrame, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Responses not loaded before, and all responses of their runs.
+
+    A response may arrive after its run was loaded.  The run is then loaded
+    again from everything known of it, which may change its outcome.  Runs
+    that another warehouse loaded are left alone.
+    """
+    loaded = read_parquet(wh.spark, wh.path("loaded_responses"))
+    fresh = fetch_responses if loaded is None else fetch_responses.join(loaded.select("response_id"), "response_id", "left_anti")
+    elsewhere = wh.table("ingest_runs").select("run_id")
+    if loaded is not None:
+        elsewhere = elsewhere.join(loaded.select("run_id"), "run_id", "left_anti")
+    fresh = wh.stage(fresh.join(elsewhere, "run_id", "left_anti").select(*schemas.FETCH_RESPONSES.fieldNames()), "responses")
+    if loaded is None:
+        return fresh, fresh
+    earlier = typed(loaded, schemas.FETCH_RESPONSES).join(fresh.select("run_id").distinct(), "run_id", "left_semi")
+    return fresh, fresh.unionByName(earlier.select(*fresh.columns))
+
+
 def ingest(spark: SparkSession, fetch_responses: DataFrame, wh: Warehouse, archive_dir: str) -> DataFrame:
-    """Load every run in ``fetch_responses`` that has no audit row yet; return the runs' audit rows.
+    """Load every response in ``fetch_responses`` not loaded before; return the audit rows of their runs.
 
     Order of writes: archive, new routes, new search configs, snapshots (one
-    ``collected_date=/run_id=`` partition per run, replaced on rerun, files
-    sorted by search id), then audit rows.  Runs already
-    audited are skipped, so rerunning after a stop adds no duplicate rows.
+    ``collected_date=/run_id=`` partition per run, files sorted by search
+    id), audit rows, and last the responses themselves as loaded.  Each run's
+    snapshots and audit row replace earlier ones of the same run, so late
+    responses and reruns after a stop leave what one whole load would.
     """
     apply_settings(spark)
     batch = uuid.uuid4().hex
-    done = wh.table("ingest_runs").select("run_id")
-    responses = fetch_responses.join(done, "run_id", "left_anti")
+    fresh, responses = _runs_to_load(fetch_responses, wh)
     outcomes = wh.stage(O.response_outcomes(responses), f"outcomes-{batch}")
     stored = I.stored_requests(outcomes)
     offers = wh.stage(
@@ -135,15 +166,18 @@ def ingest(spark: SparkSession, fetch_responses: DataFrame, wh: Warehouse, archi
     start = F.coalesce(wh.table("fare_snapshots").agg(F.max("snapshot_id")).scalar(), F.lit(0))
     snaps = wh.stage(I.snapshot_rows(good_offers, wh.table("routes"), wh.table("search_configs"), start),
                      f"snapshots-{batch}")
+    counts = snaps.groupBy("run_id").agg(F.count(F.lit(1)).alias("stored"))
+    audit = wh.stage(I.run_audit(outcomes, counts, violations), f"audit-{batch}")
+    # A run that had snapshots and has none any more needs a row to replace its partition.
+    emptied = (audit.where("rows_written = 0").join(wh.stored_runs(), "run_id", "left_semi")
+               .select("run_id", F.col("started_at").alias("collected_at")))
     wh.replace_partitions(
         "fare_snapshots",
-        snaps.withColumn("collected_date", F.to_date("collected_at")).sortWithinPartitions("search_id"),
+        snaps.unionByName(emptied, allowMissingColumns=True)
+             .withColumn("collected_date", F.to_date("collected_at")).sortWithinPartitions("search_id"),
         ["collected_date", "run_id"])
-
-    counts = snaps.groupBy("run_id").agg(F.count(F.lit(1)).alias("stored"))
-    audit = wh.stage(I.run_audit(outcomes, counts, violations), f"audit-{batch}")
-    audit.write.mode("append").parquet(wh.path("ingest_audit"))
-    wh.append("ingest_runs", audit.drop("rows_written"))
+    wh.replace_partitions("ingest_runs", audit.drop("rows_written"), ["run_id"])
+    wh.append("loaded_responses", fresh)
     return audit
 
 

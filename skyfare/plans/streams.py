@@ -9,6 +9,7 @@ continuously is the same call on the streaming module with
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyfare.session import apply_settings, new_run_dir
 from skyfare.sources.tables import Tables
@@ -54,4 +55,5 @@ def streaming_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def streaming_run_status(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "streaming_run_status")
     S.streaming_run_status(base_table_stream(spark, base_dir, "fetch_responses"), out, ckpt)
-    return spark.read.parquet(out).select(*RUN_STATUS_COLUMNS)
+    rows = spark.read.parquet(out).withColumn("run_id", F.col("run_id").cast("bigint"))
+    return rows.select(*RUN_STATUS_COLUMNS)

@@ -3,8 +3,8 @@
 Ingest runs never rewrite the base.  New dimension rows are appended as new
 files, each run's snapshots go to their own ``collected_date=/run_id=``
 partition (so rerunning a run replaces, never doubles, its rows, and a
-filter on the collection date prunes whole folders) and audit rows are
-appended last.  Reading a table returns the base rows and the appended
+filter on the collection date prunes whole folders), and so do their audit
+rows.  Reading a table returns the base rows and the appended
 ones together, with the declared schema.
 """
 
@@ -36,6 +36,8 @@ class Warehouse:
                 parts.append(typed(base, schema) if schema else base)
         added = read_parquet(self.spark, self.path(name))
         if added is not None:
+            if name == "fare_snapshots":
+                added = added.where("snapshot_id IS NOT NULL")     # marks a run left without snapshots
             parts.append(typed(added, schema) if schema else added)
         if not parts:
             return empty(self.spark, schema)
@@ -44,6 +46,13 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def stored_runs(self) -> DataFrame:
+        """``run_id`` of every run whose snapshots this warehouse appended."""
+        added = read_parquet(self.spark, self.path("fare_snapshots"))
+        if added is None:
+            return empty(self.spark, schemas.INGEST_RUNS).select("run_id")
+        return added.select(added["run_id"].cast("bigint").alias("run_id")).distinct()
+
     def append(self, name: str, df: DataFrame) -> None:
         schema = schemas.ALL_TABLES.get(name)
         (typed(df, schema) if schema else df).write.mode("append").parquet(self.path(name))

@@ -15,7 +15,6 @@ from skyfare.functions.offers import kept_count
 from skyfare.operators import offers as O
 from skyfare.operators.facts import search_dims
 from skyfare.operators.reports import GROUP4
-from skyfare.schemas import NORMALIZED_COLUMNS
 from skyfare.sources.tables import read_parquet
 from skyfare.streaming.sources import use_rocksdb_state
 
@@ -31,33 +30,15 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 # -------------------------------------------------------- incremental loads
 
-def _response_offer_rows(responses: DataFrame, late_within: str | None = None) -> DataFrame:
-    if late_within is None:
-        offers = O.response_offers(responses)
-    else:
-        # Watermarks need a zoned timestamp; the session zone is UTC, so the cast is exact.
-        offers = (O.response_offers(responses, dedupe=False)
-                  .withColumn("__event_time", F.col("collected_at").cast("timestamp"))
-                  .withWatermark("__event_time", late_within)
-                  .dropDuplicatesWithinWatermark(["response_id", "offer_pos"]))
-    return offers.filter(F.col("reason").isNull()).select("response_id", "offer_pos", *NORMALIZED_COLUMNS)
-
-
-def incremental_normalize(responses: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-                          late_within: str | None = None):
+def incremental_normalize(responses: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
     """Append the kept offers of arriving responses to a Parquet table at ``out_dir``.
 
-    By default every (response_id, offer_pos) ever seen stays in the
-    de-duplication state, so a copy is recognised however late it comes.
-    When every response, copies included, is known to arrive within
-    ``late_within`` (e.g. ``"2 days"``) of its run's start, passing it lets
-    the state forget keys older than that, keeping the state as large as a
-    window of runs instead of all history.  Rows that arrive later than that
-    are then dropped as late.
+    Every (response_id, offer_pos) ever seen stays in the de-duplication
+    state, so a copy is recognised however late it comes, and nothing is
+    dropped as late.
     """
     use_rocksdb_state(responses.sparkSession)
-    rows = _response_offer_rows(responses, late_within)
-    return _run(rows.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
+    return _run(O.normalize_offers(responses).writeStream.format("parquet").option("path", out_dir).outputMode("append"),
                 checkpoint, available_now)
 
 

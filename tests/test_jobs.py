@@ -79,10 +79,31 @@ class Boom:
         return send
 
 
+class FileSender:
+    """A sender that leaves each message in a local folder."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self):
+        def send(outbox_id, message):
+            with open(os.path.join(self.folder, outbox_id), "w", encoding="utf-8") as file:
+                file.write(message)
+        return send
+
+
+def test_spooled_messages_carry_the_chat_payload(spark):
+    folder = scratch()
+    status = A.spool(A.alert_outbox(alert_rows(spark)), folder, chat_id="42").collect()
+    assert {(r.channel, r.status) for r in status} == {("console", "delivered"), ("markdown", "delivered")}
+    sent = json.loads(spark.read.text(f"{folder}/channel=markdown").first().value)
+    assert (sent["chat_id"], sent["parse_mode"]) == ("42", "Markdown") and "*Fare Alert*" in sent["text"]
+
+
 def test_failed_delivery_does_not_stop_the_rest(spark):
     folder = scratch()
     outbox = A.alert_outbox(alert_rows(spark).union(alert_rows(spark).withColumn("currency", F.lit("EUR"))))
-    senders = {"console": PA.SpoolSender(folder, "console"), "markdown": Boom()}
+    senders = {"console": FileSender(folder), "markdown": Boom()}
     status = {(r.channel, r.status) for r in A.deliver(outbox, senders).collect()}
     assert status == {("console", "delivered"), ("markdown", "failed")}
     assert len(os.listdir(folder)) == 2

@@ -8,10 +8,10 @@ from skyfare.operators import reference_sql
 from skyfare.plans import reports as P
 from tests.oracle import assert_same
 
-ORDERED = {"latest_fares", "route_fares", "route_options", "departure_dates", "price_trend",
-           "daily_price_trend", "cheapest_by_route", "cheapest_table", "latest_table", "route_table"}
+ORDERED = {"route_fares", "route_options", "departure_dates", "price_trend",
+           "daily_price_trend", "cheapest_table", "latest_table", "route_table"}
 
-NAMES = ["fare_facts", "cheapest_by_route", "latest_fares", "latest_fares_by_route", "route_fares",
+NAMES = ["fare_facts", "latest_fares_by_route", "route_fares",
          "route_options", "departure_dates", "price_trend", "price_trend_all", "daily_price_trend",
          "trend_ready", "overview_counts", "fare_labels", "headline_fare", "best_fare",
          "route_leaderboard", "cheapest_table", "latest_table", "route_table"]

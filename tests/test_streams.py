@@ -55,29 +55,6 @@ def test_incremental_normalize_equals_batch(spark, tables):
     assert rows(spark.read.parquet(out)) == rows(O.normalize_offers(responses))
 
 
-def test_bounded_dedup_forgets_old_runs_and_drops_their_late_copies(spark, tables):
-    responses = tables.fetch_responses
-    runs = [r.run_id for r in responses.select("run_id").distinct().orderBy("run_id").collect()]
-    folder = tempfile.mkdtemp(prefix="skyfare-late-")
-    staging, landing = f"{folder}/staging", f"{folder}/landing"
-    # The runs in order, then a second copy of the first run, arriving last.
-    for i, run in enumerate(runs + runs[:1]):
-        responses.filter(F.col("run_id") == run).coalesce(1).write.parquet(f"{staging}/b{i}")
-    os.makedirs(landing)
-    for i in range(len(runs) + 1):
-        part = [f for f in os.listdir(f"{staging}/b{i}") if f.endswith(".parquet")][0]
-        os.link(f"{staging}/b{i}/{part}", f"{landing}/b{i}.parquet")
-    out, ckpt = stream_dirs()
-    q = S.incremental_normalize(table_stream(spark, landing, "fetch_responses", max_files_per_trigger=1),
-                                out, ckpt, late_within="1 day")
-    assert rows(spark.read.parquet(out)) == rows(O.normalize_offers(responses))
-    first_run_keys = (O.response_offers(responses.filter(F.col("run_id") == runs[0]))
-                      .select("response_id", "offer_pos").distinct().count())
-    all_keys = O.response_offers(responses).select("response_id", "offer_pos").distinct().count()
-    held = q.lastProgress["stateOperators"][0]["numRowsTotal"]
-    assert first_run_keys > 0 and held <= all_keys - first_run_keys
-
-
 def test_incremental_replay_equals_batch(spark, tables):
     files = tables.raw_offer_files
     out = run_twice(spark, files, "raw_offer_files", S.incremental_replay)
