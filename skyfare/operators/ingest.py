@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfare import schemas
+from skyfare.operators.offers import REQUEST_FIELDS
 from skyfare.operators.warehouse import assign_ids
 
 CONFIG_KEY = ["origin", "destination", "departure_date", "adults", "cabin", "currency", "non_stop"]
@@ -36,6 +37,26 @@ def run_failures(outcomes: DataFrame) -> DataFrame:
                  F.min_by(failure_text(), "request_seq").alias("fail_error")))
 
 
+def started_runs(fetch_responses: DataFrame, ingest_runs: DataFrame) -> DataFrame:
+    """A ``running`` audit row for every fetched run that has none yet."""
+    runs = fetch_responses.groupBy("run_id").agg(F.min("run_started_at").alias("started_at"))
+    return runs.join(ingest_runs.select("run_id"), "run_id", "left_anti").select(
+        "run_id", "started_at", F.lit(None).cast("timestamp_ntz").alias("finished_at"), F.lit("running").alias("status"),
+        F.lit(0).alias("rows_inserted"), F.lit(None).cast("string").alias("error_message"))
+
+
+def retry_plan(fetch_responses: DataFrame) -> DataFrame:
+    """Requests worth fetching again: the service was busy, failed or never answered.
+
+    Other failures, and readable or unreadable answers, would come out the same.
+    """
+    code = F.col("status_code")
+    return (fetch_responses.where(code.isNull() | code.isin(429, 500))
+            .select("response_id", "run_id", "run_started_at", "request_seq", *REQUEST_FIELDS,
+                    F.when(code.isNull(), "no_answer").otherwise(F.concat(F.lit("http_"), code)).alias("reason"))
+            .dropDuplicates(["response_id"]).orderBy("run_started_at", "run_id", "request_seq", "response_id"))
+
+
 def stored_requests(outcomes: DataFrame) -> DataFrame:
     """Responses that count for their run: readable ones before the run's first failure."""
     return (outcomes.join(run_failures(outcomes), "run_id", "left")

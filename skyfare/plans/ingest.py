@@ -121,7 +121,7 @@ def _runs_to_load(fetch_responses: DataFrame, wh: Warehouse) -> tuple[DataFrame,
     """
     loaded = read_parquet(wh.spark, wh.path("loaded_responses"))
     fresh = fetch_responses if loaded is None else fetch_responses.join(loaded.select("response_id"), "response_id", "left_anti")
-    elsewhere = wh.table("ingest_runs").select("run_id")
+    elsewhere = wh.table("ingest_runs").where("status <> 'running'").select("run_id")
     if loaded is not None:
         elsewhere = elsewhere.join(loaded.select("run_id"), "run_id", "left_anti")
     fresh = wh.stage(fresh.join(elsewhere, "run_id", "left_anti").select(*schemas.FETCH_RESPONSES.fieldNames()), "responses")
@@ -131,10 +131,30 @@ def _runs_to_load(fetch_responses: DataFrame, wh: Warehouse) -> tuple[DataFrame,
     return fresh, fresh.unionByName(earlier.select(*fresh.columns))
 
 
+def log_started_runs(fetch_responses: DataFrame, wh: Warehouse) -> DataFrame:
+    """Log every run without an audit row as running, so that a load that crashes leaves a trace.
+
+    The load later replaces the row by the run's outcome.
+    """
+    rows = wh.stage(I.started_runs(fetch_responses, wh.table("ingest_runs")), "started-runs")
+    wh.replace_partitions("ingest_runs", rows, ["run_id"])
+    return rows
+
+
+def run_start_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log the fetched runs of ``base_dir`` that no audit row names."""
+    return log_started_runs(Tables(spark, base_dir).fetch_responses, Warehouse(spark, base_dir, new_run_dir(spark, "start_log")))
+
+
+def fetch_retry_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests of the fetched runs that are worth sending again, in the order they were sent."""
+    return I.retry_plan(Tables(spark, base_dir).fetch_responses)
+
+
 def ingest(spark: SparkSession, fetch_responses: DataFrame, wh: Warehouse, archive_dir: str) -> DataFrame:
     """Load every response in ``fetch_responses`` not loaded before; return the audit rows of their runs.
 
-    Order of writes: archive, new routes, new search configs, snapshots (one
+    Order of writes: a running row per new run, archive, new routes, new search configs, snapshots (one
     ``collected_date=/run_id=`` partition per run, files sorted by search
     id), audit rows, and last the responses themselves as loaded.  Each run's
     snapshots and audit row replace earlier ones of the same run, so late
@@ -143,6 +163,7 @@ def ingest(spark: SparkSession, fetch_responses: DataFrame, wh: Warehouse, archi
     apply_settings(spark)
     batch = uuid.uuid4().hex
     fresh, responses = _runs_to_load(fetch_responses, wh)
+    log_started_runs(fresh, wh)
     outcomes = wh.stage(O.response_outcomes(responses), f"outcomes-{batch}")
     stored = I.stored_requests(outcomes)
     offers = wh.stage(

@@ -1,6 +1,7 @@
 """Reports and loads on small made-up tables with results worked out by hand."""
 
 import datetime as dt
+import json
 import tempfile
 from decimal import Decimal
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from skyfare import schemas
 from skyfare.operators import history, model, offers, reports
 from skyfare.operators.warehouse import assign_ids
-from skyfare.plans import ingest, streams
+from skyfare.operators import alerts as A
+from skyfare.plans import alerts, ingest, streams
 from skyfare.sources.tables import Tables
 from skyfare.sources.warehouse import Warehouse
 
@@ -107,5 +109,32 @@ def test_every_planned_request_gets_an_answer_or_a_failure(spark, sf001):
     assert any(r.status_code == 200 for r in rows)
 
 
+def test_a_fall_has_to_exceed_the_share(fares):
+    snapshots, configs, routes = fares([(10, "100.00", 1), (10, "90.00", 2), (20, "100.00", 1), (20, "89.99", 2), (20, None, 3), (20, "1.00", 4)])
+    rows = A.price_drop_alerts(history.price_change_by_run(snapshots), configs, routes).collect()
+    assert [(r.search_id, r.collected_at.day, r.route_key, r.price) for r in rows] == [(20, 2, "CCC-DDD", Decimal("89.99"))]
+
+
+def test_started_runs_are_logged_once(spark, sf0001):
+    responses = Tables(spark, sf0001).fetch_responses
+    wh = Warehouse(spark, sf0001, tempfile.mkdtemp(prefix="skyfare-start-"))
+    rows = ingest.log_started_runs(responses, wh)
+    assert rows.count() == responses.select("run_id").distinct().count()
+    assert ingest.log_started_runs(responses, wh).count() == 0
+    assert wh.table("ingest_runs").where("status = 'running'").count() == rows.count()
+
+
+def test_only_passing_failures_are_fetched_again(spark, sf001):
+    rows = ingest.fetch_retry_plan(spark, sf001).collect()
+    found = Tables(spark, sf001).fetch_responses.where("status_code IS NULL OR status_code IN (429, 500)")
+    assert sorted(r.response_id for r in rows) == sorted(r.response_id for r in found.select("response_id").distinct().collect())
+    assert {r.reason for r in rows} <= {"http_429", "http_500", "no_answer"}
+
+
+def test_chat_payloads_hold_their_message(spark, sf0001):
+    rows = alerts.chat_payloads(spark, sf0001).collect()
+    assert rows and all(json.loads(r.payload) == {"chat_id": "fare-alerts", "text": r.message, "parse_mode": "Markdown"} for r in rows)
+
+
 def test_run_status_ids_are_longs(spark, sf0001):
     assert dict(streams.streaming_run_status(spark, sf0001).dtypes)["run_id"] == "bigint"
