@@ -78,7 +78,7 @@ def pipeline() -> Pipeline:
 
 def time_split(labelled: DataFrame, holdout: float = 0.2):
     """Hold out the latest ``holdout`` share by time; train on searches that had departed by then."""
-    cut = labelled.approxQuantile("t", [1 - holdout], 0.001)[0]
+    cut = next(iter(labelled.approxQuantile("t", [1 - holdout], 0.001)), 0.0)
     departure = F.unix_micros(F.col("departure_date").cast("timestamp"))
     return labelled.filter(departure < cut), labelled.filter(F.col("t") >= cut)
 
@@ -89,7 +89,8 @@ def buy_or_wait(fare_snapshots: DataFrame, search_configs: DataFrame, routes: Da
     The features are written once under ``work_dir`` (a shared folder), so
     training, evaluation and scoring read them instead of recomputing the
     history windows.  The held-out area under the ROC curve is returned with
-    every row.
+    every row.  A history too short to show both outcomes trains no model:
+    every search then gets the known share of falls, and the area is 0.5.
     """
     spark = fare_snapshots.sparkSession
     collection_features(fare_snapshots, search_configs, routes).withColumn(
@@ -98,14 +99,17 @@ def buy_or_wait(fare_snapshots: DataFrame, search_configs: DataFrame, routes: Da
     feats = spark.read.parquet(f"{work_dir}/features")
     labelled = feats.filter(F.col("label").isNotNull())
     train, test = time_split(labelled)
-    model = pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
-    current = model.transform(feats.filter("is_current"))
-    p_fall = vector_to_array("probability")[1]
+    current = feats.filter("is_current")
+    if train.select("label").distinct().count() == 2:
+        model = pipeline().fit(train)
+        auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
+        current = model.transform(current).withColumn("p_fall", vector_to_array("probability")[1])
+    else:
+        auc = 0.5
+        current = current.withColumn("p_fall", F.lit(labelled.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0]))
     scored = current.select(
         "search_id", "origin_iata", "destination_iata", "departure_date", "currency", "cabin", "collected_at",
         F.col("p").cast("decimal(12,2)").alias("min_price"), F.col("days_before").cast("int").alias("days_before"),
-        p_fall.alias("p_fall"),
-        F.when(p_fall > 0.5, "wait").otherwise("buy").alias("decision"),
+        "p_fall", F.when(F.col("p_fall") > 0.5, "wait").otherwise("buy").alias("decision"),
         F.lit(auc).alias("holdout_auc"))
     return scored

@@ -63,6 +63,11 @@ def test_open_searches_have_no_label_until_they_fall_or_depart(spark, fares):
     assert [k for k, r in rows.items() if r.is_current] == [(10, 2)]
 
 
+def test_a_short_history_scores_the_known_share(fares):
+    scored = model.buy_or_wait(*fares([(10, "9.00", 1), (10, "8.00", 2), (20, "5.00", 1)]), tempfile.mkdtemp(prefix="skyfare-model-"))
+    assert {(r.search_id, r.p_fall, r.holdout_auc) for r in scored.collect()} == {(10, 1.0, 0.5), (20, 1.0, 0.5)}
+
+
 def test_new_ids_are_unique_over_many_rows(spark):
     rows = spark.range(1_000_000).select(F.xxhash64("id").alias("key"), F.repeat(F.lit("x"), 20).alias("extra"))
     ids = assign_ids(rows, ["key"], 5, "new_id").agg(F.count_distinct("new_id"), F.min("new_id"), F.max("new_id")).first()
