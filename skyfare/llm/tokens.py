@@ -6,7 +6,7 @@ import os
 from array import array
 from functools import lru_cache
 from pathlib import Path
-from string import punctuation
+from string import ascii_lowercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 400_000     # words a worker remembers; later ones are encoded anew in each batch
-_BATCH_CHARS = 1 << 22
-_JOINED = 500
+CACHED_WORDS = 1_000_000     # words a worker remembers, in some 150 MB; later ones are encoded each time
+_PUNCTUATION = punctuation.encode()
 
 # Spark gives out the cores; threads of a task's own would take others'.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -46,69 +45,48 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._cache: dict[bytes, bytes] = {}
-        self.largest_id = max(self._tokenizer.get_vocab().values())
-        self._ignores_case = self._tokenizer.encode("AB Z").ids == self._tokenizer.encode("ab z").ids
-        self._special = [t.content.lower().encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        tokenizer = Tokenizer.from_str(definition)
+        self.largest_id = max(tokenizer.get_vocab().values())
+        self._ignores_case = tokenizer.encode("AB Z").ids == tokenizer.encode("ab z").ids
+        self._special = [t.content.lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        self._ids_of = _WordIds(tokenizer).__getitem__
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids (unsigned 32-bit) of each text; none for a null text."""
-        found: list[np.ndarray] = []
-        part: list[list[bytes]] = []
-        size = 0
-        for text in texts:
-            part.append(self._folded((text or "").encode("utf-8")).split())
-            size += len(text or "")
-            if size >= _BATCH_CHARS:
-                found += self._encode_words(part)
-                part, size = [], 0
-        return found + self._encode_words(part)
+        return [np.frombuffer(b"".join(map(self._ids_of, self._folded((text or "").encode("utf-8")).split())), np.uint32)
+                for text in texts]
 
     def _folded(self, data: bytes) -> bytes:
         """``data`` in lower case where that changes no id: fewer words to remember."""
         lower = data.lower() if self._ignores_case else data
         return data if any(special in lower for special in self._special) else lower
 
-    def _encode_words(self, texts: list[list[bytes]]) -> list[np.ndarray]:
-        get = self._cache.get
-        coded = [list(map(get, words)) for words in texts]
-        new = {word for words, ids in zip(texts, coded) if None in ids
-               for word, known in zip(words, ids) if known is None}
-        if new:
-            self._learn(list(new))
-            coded = [list(map(get, words)) if None in ids else ids for words, ids in zip(texts, coded)]
-            if len(self._cache) > CACHED_WORDS:
-                for word in new:
-                    del self._cache[word]
-        return [np.frombuffer(b"".join(ids), np.uint32) for ids in coded]
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode ``words`` into the cache.
-
-        A word of letters is one piece to the tokenizer, and so is the ASCII
-        punctuation behind it.  Many words of letters share a text, with full
-        stops between them, and the full stop's id tells their ids apart.
-        """
-        parts = {}
-        for word in words:
-            text = word.decode("utf-8")
-            stem = text.rstrip(punctuation)
-            parts[word] = (stem, text[len(stem):]) if stem.isalpha() else (text, "")
-        pieces = {piece for pair in parts.values() for piece in pair if piece}
-        plain = [piece for piece in pieces if piece.isalpha()]
-        groups = [plain[i:i + _JOINED] for i in range(0, len(plain), _JOINED)]
-        ids = {"": b""}
-        texts = [" . ".join([*group, ""]) for group in groups]
-        for group, coded in zip(groups, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            found = np.array(coded.ids, np.uint32)
-            ends = np.flatnonzero(found == found[-1])
-            if len(ends) == len(group):
-                data, starts = found.tobytes(), np.append(0, ends[:-1] + 1)
-                ids.update((piece, data[a:b]) for piece, a, b in zip(group, (4 * starts).tolist(), (4 * ends).tolist()))
-        for piece in pieces - ids.keys():
-            ids[piece] = array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
-        self._cache.update((word, ids[stem] + ids[tail]) for word, (stem, tail) in parts.items())
+
+class _WordIds(dict):
+    """Ids of words, as bytes; a word that is not there yet is encoded when it is looked up."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._tokenizer = tokenizer
+        # Where normalizer and pre-tokenizer leave a word of small letters as it is, its ids are the model's alone.
+        pre_tokenizer, normalizer = tokenizer.pre_tokenizer, tokenizer.normalizer
+        whole = normalizer.normalize_str(ascii_lowercase) if normalizer else ascii_lowercase
+        split = pre_tokenizer.pre_tokenize_str(whole) if pre_tokenizer else []
+        self._model = tokenizer.model if [piece for piece, _ in split] == [ascii_lowercase] else None
+
+    def __missing__(self, word: bytes) -> bytes:
+        if self._model and word.isalpha() and word.islower():
+            ids = array("I", [token.id for token in self._model.tokenize(word.decode())]).tobytes()
+        else:
+            stem = word.rstrip(_PUNCTUATION)
+            if self._model and stem != word and stem.isalpha():
+                # Letters and the punctuation behind them are pieces of their own.
+                ids = self[stem] + self[word[len(stem):]]
+            else:
+                ids = array("I", self._tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids).tobytes()
+        if len(self) < CACHED_WORDS:
+            self[word] = ids
+        return ids
 
 
 def id_type(definition: str, end_id: int) -> str:
