@@ -197,7 +197,7 @@ def raw_archive_scan(raw_offer_files: DataFrame) -> DataFrame:
             .dropDuplicates(["file_name", "offer_pos"]))
 
 
-def _archive_offers(files: DataFrame, collected_at) -> DataFrame:
+def archive_offers(files: DataFrame, collected_at) -> DataFrame:
     """Normalized elements of readable archive files, with the request read from the file name."""
     named = archive_arrays(files)
     for k, v in X.parse_archive_file_name("file_name").items():
@@ -214,7 +214,7 @@ def _archive_offers(files: DataFrame, collected_at) -> DataFrame:
 
 def replay_archive(raw_offer_files: DataFrame) -> DataFrame:
     """Kept offers of every archive file, stamped with the fetch time from the file name."""
-    rows = _archive_offers(archive_files(raw_offer_files), None).filter(F.col("reason").isNull())
+    rows = archive_offers(archive_files(raw_offer_files), None).filter(F.col("reason").isNull())
     return rows.drop("reason").dropDuplicates(["file_name", "offer_pos"])
 
 
@@ -226,7 +226,7 @@ def replay_latest_file(raw_offer_files: DataFrame, collected_at: str = "2026-04-
     """
     files = archive_files(raw_offer_files)
     latest = files.filter(F.col("file_name") == files.agg(F.max("file_name")).scalar()).dropDuplicates(["file_name"])
-    rows = (_archive_offers(latest, F.lit(str(collected_at)).cast("timestamp_ntz"))
+    rows = (archive_offers(latest, F.lit(str(collected_at)).cast("timestamp_ntz"))
             .filter(F.col("reason").isNull())
             .select("file_name", "offer_pos", *NORMALIZED_COLUMNS))
     w = Window.partitionBy("file_name")

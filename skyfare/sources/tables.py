@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from skyfare import schemas
+from skyfare.session import apply_settings
 
 
 def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -61,9 +62,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str, required: bool = T
 
 
 class Tables:
-    """The tables of one folder, read lazily by attribute: ``Tables(spark, d).routes``."""
+    """The tables of one folder, read lazily by attribute: ``Tables(spark, d).routes``.
+
+    Every job starts here, so this applies the session settings the jobs rely
+    on, whatever session the caller brings.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
+        apply_settings(spark)
         self.spark = spark
         self.base_dir = base_dir
 

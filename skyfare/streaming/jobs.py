@@ -13,7 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from skyfare.functions import expressions as X
 from skyfare.functions.offers import kept_count
 from skyfare.operators import offers as O
-from skyfare.operators.facts import search_dims
+from skyfare.operators.facts import MAX_BROADCAST_DIMS, checked_broadcast, search_dims
 from skyfare.operators.reports import GROUP4
 from skyfare.sources.tables import read_parquet
 from skyfare.streaming.sources import use_rocksdb_state
@@ -52,9 +52,14 @@ def incremental_replay(files: DataFrame, out_dir: str, checkpoint: str, availabl
 # ------------------------------------------------------------ live reports
 
 def running_cheapest(snapshots: DataFrame, search_configs: DataFrame, routes: DataFrame) -> DataFrame:
-    """Streaming aggregate: cheapest price and newest check per route, date and search currency."""
+    """Streaming aggregate: cheapest price and newest check per route, date and search currency.
+
+    The searches are counted when the stream starts and broadcast within the
+    bound, so a search with a large share of the snapshots stays spread.
+    """
+    dims = search_dims(search_configs, routes).select("search_id", *GROUP4)
     return (snapshots.select("search_id", "price_total", "collected_at")
-            .join(search_dims(search_configs, routes), "search_id")
+            .join(checked_broadcast(dims, MAX_BROADCAST_DIMS), "search_id")
             .groupBy(*GROUP4)
             .agg(F.min("price_total").alias("cheapest_price"), F.max("collected_at").alias("last_checked")))
 

@@ -9,6 +9,8 @@ from skyfare.sources.tables import table_path, typed
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+BYTES_PER_TRIGGER = "64g"     # a backlog is worked off in steps of this size
+
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB, off the JVM heap, so large key sets do not pressure GC."""
@@ -22,6 +24,8 @@ def table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     single = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
     if single:
         folder = path.rstrip("/").rsplit("/", 1)[0]
