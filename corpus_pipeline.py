@@ -18,8 +18,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 or more words that an earlier document has."""
-    return lines.drop_repeated_lines(docs)
+    """Cut passages of 50 or more words, and recurring lines, that an earlier document has."""
+    return lines.deduplicate_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
-"""Remove passages of whole lines that an earlier document already has.
+"""Remove passages and recurring lines that an earlier document already has.
 
-Winnowing over line hashes: a window is the shortest run of lines from a
+Passages are found by winnowing over line hashes: a window is the shortest run of lines from a
 line onwards, or back from it, that has ``min_words`` words, and its line
 with the least hash is a fingerprint.  Any repeated passage of that many
 words holds such a window, so it has a fingerprint in common with its
 earlier copy.  Where positions of a fingerprint join, the windows around it
 extend the match both ways; together they cover all of the passage.
+
+Headers, footers and licence lines are shorter than any passage.  They are
+told by the number of different texts that have the same line.
 """
 
 from __future__ import annotations
@@ -16,9 +19,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfare.llm.common import documents, stage
+from skyfare.llm.common import documents, small_side, stage
 
 MIN_WORDS = 50
+MIN_TEXTS = 3        # two texts may share a short line by chance
 
 _DDL = "id long, version long, line long, windows array<struct<first:long,last:long,content:long>>"
 _WINDOWS = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), ("content", pa.int64())]))
@@ -84,6 +88,36 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
             .groupBy("id", "version").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
 
 
+def recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, id_col: str = "doc_id",
+                    text_col: str = "text") -> DataFrame:
+    """``(id, version, spans)`` as in ``repeated_lines``: later copies of lines that ``min_texts`` different texts have.
+
+    Lines without a word are no copies of each other.
+    """
+    text = F.col(text_col).cast("string")
+    lines = stage(docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("version"),
+                              F.posexplode(F.split(text, "\n")).alias("at", "content"))
+                  .where(F.col("content").rlike(r"\S"))
+                  .select("id", "version", F.col("at").cast("long").alias("at"), F.xxhash64("content").alias("line")), "lines")
+    place = F.struct("id", "version", "at")
+    # Counted per text first, so that a line found everywhere is spread over all tasks.
+    recurring = (lines.groupBy("line", "version").agg(F.min(place).alias("earliest"))
+                 .groupBy("line").agg(F.count("*").alias("n"), F.min("earliest").alias("earliest"))
+                 .where(F.col("n") >= min_texts).select("line", "earliest"))
+    return (lines.join(small_side(stage(recurring, "recurring-lines")), "line").where(place > F.col("earliest"))
+            .groupBy("id", "version").agg(F.collect_set(F.struct(F.col("at").alias("first"), F.col("at").alias("last"))).alias("spans")))
+
+
+def _without(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` without the lines in ``spans``, which has one row ``(id, version, spans)`` per text at most."""
+    text = F.col(f"d.{text_col}").cast("string")
+    lines = F.filter(F.split(text, "\n"), lambda line, i: ~F.exists(F.col("s.spans"), lambda s: i.between(s["first"], s["last"])))
+    kept = F.when(F.col("s.spans").isNull(), text).otherwise(F.array_join(lines, "\n"))
+    joined = docs.alias("d").join(spans.alias("s"), F.col(f"d.{id_col}").cast("long").eqNullSafe(F.col("s.id"))
+                                  & (F.xxhash64(text) == F.col("s.version")), "left")
+    return joined.select(*[kept.alias(c) if c == text_col else F.col(f"d.`{c}`") for c in docs.columns])
+
+
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
     """``docs`` with the lines removed that lie in a passage of ``min_words`` or more words seen earlier.
@@ -95,15 +129,23 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str
     and keep the same lines; rows without an id come before all others.
     All columns are kept, and an empty table gives no rows.
     """
-    spans = repeated_lines(docs, min_words, id_col, text_col)
-    text = F.col(f"d.{text_col}").cast("string")
-    lines = F.filter(F.split(text, "\n"), lambda line, i: ~F.exists(F.col("s.spans"), lambda s: i.between(s["first"], s["last"])))
-    kept = F.when(F.col("s.spans").isNull(), text).otherwise(F.array_join(lines, "\n"))
-    joined = docs.alias("d").join(spans.alias("s"), F.col(f"d.{id_col}").cast("long").eqNullSafe(F.col("s.id"))
-                                  & (F.xxhash64(text) == F.col("s.version")), "left")
-    return joined.select(*[kept.alias(c) if c == text_col else F.col(f"d.`{c}`") for c in docs.columns])
+    return _without(docs, repeated_lines(docs, min_words, id_col, text_col), id_col, text_col)
+
+
+def deduplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_texts: int = MIN_TEXTS, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """``drop_repeated_lines``, and single lines that recur across documents go as well, whatever their length.
+
+    A line recurs if it has a word and stands, character for character, in
+    ``min_texts`` (3) or more different texts.  Its first occurrence stays;
+    later copies go, also those further down in the same text.  Exact copies
+    of a document count as one text.
+    """
+    spans = (repeated_lines(docs, min_words, id_col, text_col).union(recurring_lines(docs, min_texts, id_col, text_col))
+             .groupBy("id", "version").agg(F.flatten(F.collect_list("spans")).alias("spans")))
+    return _without(docs, spans, id_col, text_col)
 
 
 def line_deduplication(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``(doc_id, text)`` of the ``documents`` table without passages of 50 or more words seen earlier."""
-    return drop_repeated_lines(documents(spark, base_dir).select("doc_id", "text"))
+    """``(doc_id, text)`` of the ``documents`` table without passages of 50 or more words, and recurring lines, seen earlier."""
+    return deduplicate_lines(documents(spark, base_dir).select("doc_id", "text"))

@@ -48,3 +48,20 @@ def test_odd_rows(make_docs):
     assert sorted(first) in ([passage, passage, "own"], ["", "", f"own\n{passage}"], sorted([passage, passage, "own"]))
     assert [g for g in got if g[0] != "5"] == [("7", ""), ("8", "short"), ("9", "own"), ("9", "short"), ("None", "None")]
     assert lines.drop_repeated_lines(make_docs([])).count() == 0
+
+
+def test_recurring_lines_stay_only_where_they_come_first(make_docs):
+    footer = "All rights reserved."
+    docs = make_docs([f"one\n\n{footer}\n{footer}", f"{footer}\n\ntwo\npair", f"three\n\npair\n{footer}", "only copies",
+                      "only copies", "only copies", footer, None, ""]).withColumn("line", F.lit("extra"))
+    got = lines.deduplicate_lines(docs)
+    assert got.columns == docs.columns
+    assert [r.text for r in got.orderBy("doc_id").collect()] == [
+        f"one\n\n{footer}", "\ntwo\npair", "three\n\npair", "only copies", "only copies", "only copies", "", None, ""]
+
+
+def test_passages_and_recurring_lines_go_together(make_docs):
+    passage = "\n".join(" ".join(f"w{i}{j}" for j in range(10)) for i in range(5))
+    texts = [f"head\n{passage}\na", f"head\nb\n{passage}", "head\nc"]
+    got = lines.deduplicate_lines(make_docs(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [texts[0], "b", "c"]
