@@ -154,13 +154,17 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` without those in which no language can be identified: null texts and texts without a letter.
 
     The model is learned from the rows of ``docs`` that name their language.
+    If none does, every text with a letter stays.
     """
     model = learn_languages(docs.where(~held_out(docs, 5, 0)))
 
+    def identified(text):
+        return bool(model.shares(text)) if model.languages else len(trigrams(text or "")) > 0
+
     def run(batches):
         for batch in batches:
             text = batch.column(batch.schema.names.index("text"))
-            yield batch.filter(pa.array([bool(model.shares(t.as_py())) for t in text], pa.bool_()))
+            yield batch.filter(pa.array([identified(t.as_py()) for t in text], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

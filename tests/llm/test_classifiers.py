@@ -73,3 +73,8 @@ def test_language_shares_and_odd_rows(make_docs):
     assert languages.identify_languages(docs, languages.learn_languages(docs.limit(0))).where("lang_pred <> 'und'").count() == 0
     kept = languages.keep_identified(make_docs(texts + ["x"] * 20))
     assert {r.doc_id for r in kept.collect()} == set(range(3, 27)) and kept.columns == docs.columns
+
+
+def test_texts_with_letters_stay_when_no_row_names_its_language(make_docs):
+    docs = make_docs([None, "", "12 !?", "some words", "한국어"]).withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in languages.keep_identified(docs).collect()} == {3, 4}
