@@ -48,16 +48,20 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, fp)`` for every row of ``docs``, computed without a shuffle."""
-    schema = pa.schema([("doc_id", pa.int64()), ("fp", pa.int64())])
+    """``(doc_id, version, fp)`` for every row of ``docs``, computed without a shuffle.
+
+    ``version`` is the text's XXH64, which tells rows with the same id apart.
+    """
+    schema = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("fp", pa.int64())])
+    text = F.col(text_col).cast("string")
 
     def run(batches):
         for batch in batches:
-            found = [fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], schema=schema)
+            found = [fingerprint(t, shingle_words) for t in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.int64())], schema=schema)
 
-    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-            .mapInArrow(run, "doc_id long, fp long"))
+    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text"))
+            .mapInArrow(run, "doc_id long, version long, fp long"))
 
 
 def _signed(x: int) -> int:
@@ -140,6 +144,23 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     return pairs.union(stars)
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """``(doc_id, version, fp, component, component_id)`` per row of ``docs``; ``component`` is the group's own fingerprint.
+
+    Two groups can have the same ``component_id`` if rows with different texts repeat an id.
+    """
+    fps = stage(fingerprints(docs, id_col, text_col, shingle_words), "simhash")
+    distinct = stage(fps.groupBy("fp").agg(F.min("doc_id").alias("least")), "simhash")
+    component = connected_components(fingerprint_links(distinct.select("fp"), max_bits))
+    linked = distinct.join(component.withColumnRenamed("node", "fp"), "fp")
+    names = linked.groupBy("component").agg(F.min("least").alias("linked_id"))
+    names = linked.select("fp", "component").join(names, "component").select("fp", "component", "linked_id")
+    by_fp = distinct.join(names, "fp", "left").select(
+        "fp", F.coalesce("component", "fp").alias("component"),
+        F.when(F.col("component").isNotNull(), F.col("linked_id")).otherwise(F.col("least")).alias("component_id"))
+    return fps.join(by_fp, "fp").select("doc_id", "version", "fp", "component", "component_id")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``, one row per row of ``docs``.
@@ -153,27 +174,22 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     only when it has no id at all, which leaves ``component_id`` null.  Extra
     columns are ignored; an empty table gives an empty result.
     """
-    fps = stage(fingerprints(docs, id_col, text_col, shingle_words), "simhash")
-    distinct = stage(fps.groupBy("fp").agg(F.min("doc_id").alias("least")), "simhash")
-    component = connected_components(fingerprint_links(distinct.select("fp"), max_bits))
-    linked = distinct.join(component.withColumnRenamed("node", "fp"), "fp")
-    names = linked.groupBy("component").agg(F.min("least").alias("linked_id"))
-    names = linked.select("fp", "component").join(names, "component").select("fp", "linked_id", F.lit(True).alias("in_graph"))
-    by_fp = distinct.join(names, "fp", "left").select(
-        "fp", F.when(F.col("in_graph"), F.col("linked_id")).otherwise(F.col("least")).alias("component_id"))
-    return fps.join(by_fp, "fp").select(
+    return _grouped(docs, id_col, text_col, shingle_words, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the least ``doc_id``.
 
-    Repeated rows of that document shrink to one.  Documents without an id
+    Repeated rows of that document shrink to one.  Rows that share an id but
+    are no near-duplicates are different documents.  Documents without an id
     cannot be told apart and stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_bits=max_bits)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    groups = _grouped(docs, "doc_id", "text", shingle_words, max_bits)
+    kept = (groups.where("doc_id = component_id").groupBy("component")
+            .agg(F.min(F.struct("doc_id", "version")).alias("k")).select("k.doc_id", F.col("k.version").alias("_version")))
+    named = (docs.withColumn("_version", F.xxhash64(F.col("text").cast("string")))
+             .join(kept, ["doc_id", "_version"], "left_semi").dropDuplicates(["doc_id", "_version"]))
     return named.select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 

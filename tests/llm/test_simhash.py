@@ -84,3 +84,12 @@ def test_odd_rows(make_docs):
     kept = simhash.keep_one_per_group(docs)
     assert kept.columns == docs.columns
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["4", "9", "None", "None"]
+
+
+def test_different_texts_under_one_id_are_kept(make_docs):
+    near = [" ".join(f"v{i}" for i in range(900)), " ".join(f"v{i}" for i in range(901))]
+    assert 0 < (simhash.fingerprint(near[0]) ^ simhash.fingerprint(near[1])).bit_count() <= 2
+    docs = make_docs([(4, "a b c d"), (4, "other words entirely here"), (4, "a b c d"), (9, "a b c d"), (5, near[0]), (5, near[1])])
+    kept = simhash.keep_one_per_group(docs).collect()
+    assert sorted((r.doc_id, r.text) for r in kept if r.doc_id != 5) == [(4, "a b c d"), (4, "other words entirely here")]
+    assert sum(r.doc_id == 5 for r in kept) == 1
