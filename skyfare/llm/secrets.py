@@ -34,9 +34,19 @@ class CharacterClass:
     min_bits: float
 
 
+def _whole_run(letters: str) -> str:
+    """Runs of ``letters`` and digits that other letters do not continue; glued words have no digit between letters."""
+    return (f"(?<![A-Za-z0-9])(?=[{letters}0-9]{{{WINDOW},}}(?![A-Za-z0-9]))"
+            f"[{letters}0-9]*[{letters}][0-9]+[{letters}][{letters}0-9]*")
+
+
+# Windows over a smaller alphabet have less entropy.  Of random keys as long as a window, about 1 in 100 falls below
+# the threshold of its class for a-z0-9, and for the 32 characters A-Z2-7 that encoded keys often use.
 WINDOW = 24
 CLASSES = (
     CharacterClass("random_hex", f"[0-9A-Fa-f]{{{WINDOW},}}", "0123456789abcdef", 3.0),
+    CharacterClass("random_lower", _whole_run("a-z"), "abcdefghijklmnopqrstuvwxyz0123456789", 3.6),
+    CharacterClass("random_upper", _whole_run("A-Z"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 3.5),
     CharacterClass("random_text", f"[A-Za-z0-9+/_-]{{{WINDOW},}}",
                    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 4.0),
 )
