@@ -1,11 +1,10 @@
 """Remove passages and recurring lines that an earlier document already has.
 
-Passages are found by winnowing over line hashes: a window is the shortest run of lines from a
-line onwards, or back from it, that has ``min_words`` words, and its line
-with the least hash is a fingerprint.  Any repeated passage of that many
-words holds such a window, so it has a fingerprint in common with its
-earlier copy.  Where positions of a fingerprint join, the windows around it
-extend the match both ways; together they cover all of the passage.
+Passages are found by winnowing over words: every window of ``min_words``
+words is filed under the least hash among the runs of half as many words in
+it.  Equal windows have equal least hashes, wherever they begin in a line, so
+only windows filed under a hash that two places have are compared.  The
+windows seen earlier together cover all of a repeated passage, to the word.
 
 Headers, footers and licence lines are shorter than any passage.  They are
 told by the number of different texts that have the same line.
@@ -13,6 +12,9 @@ told by the number of different texts that have the same line.
 
 from __future__ import annotations
 
+import re
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -24,73 +26,95 @@ from skyfare.llm.common import documents, small_side, stage
 MIN_WORDS = 50
 MIN_TEXTS = 3        # two texts may share a short line by chance
 
-_DDL = "id long, version long, line long, windows array<struct<first:long,last:long,content:long>>"
-_WINDOWS = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), ("content", pa.int64())]))
-_SCHEMA = pa.schema([("id", pa.int64()), ("version", pa.int64()), ("line", pa.int64()), ("windows", _WINDOWS)])
+_BASE = 0x9E3779B97F4A7C15
+_WORD = re.compile("[^\x20\t-\r]+")
+_DDL = "id long, version long, print long, again boolean, first long, windows array<long>"
+_SCHEMA = pa.schema([("id", pa.int64()), ("version", pa.int64()), ("print", pa.int64()), ("again", pa.bool_()),
+                     ("first", pa.int64()), ("windows", pa.list_(pa.int64()))])
 
 
-def windows(n_words: list[int], min_words: int) -> set[tuple[int, int]]:
-    """The shortest runs ``(first, last)`` of at least ``min_words`` words from each line, both ways."""
-    total = np.concatenate([[0], np.cumsum(n_words, dtype=np.int64)])
-    onwards = np.searchsorted(total, total[:-1] + min_words)              # one past the last line
-    back = np.searchsorted(total, total[1:] - min_words, "right") - 1     # the first line
-    found = {(i, int(j) - 1) for i, j in enumerate(onwards) if j < len(total)}
-    return found | {(int(i), j) for j, i in enumerate(back) if i >= 0}
+@lru_cache(maxsize=4)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the base modulo 2^64, and their inverses."""
+    return tuple(np.cumprod(np.array([1] + [b] * (size - 1), np.uint64), dtype=np.uint64)
+                 for b in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
-def line_fingerprints(text: str, min_words: int) -> dict[int, list[tuple[int, int, int]]]:
-    """Fingerprint lines' hashes with the windows ``(first, last, content hash)`` that select them."""
-    lines = text.encode("utf-8").split(b"\n")
-    counts = [len(line.split()) for line in lines]
-    if sum(counts) < min_words:
-        return {}
-    hashes = np.array([xxhash.xxh3_64_intdigest(line) for line in lines], np.uint64)
-    found: dict[int, list[tuple[int, int, int]]] = {}
-    for first, last in sorted(windows(counts, min_words)):
-        run = hashes[first:last + 1]
-        content = np.uint64(xxhash.xxh3_64_intdigest(run.tobytes())).astype(np.int64)
-        found.setdefault(int(run.min().astype(np.int64)), []).append((first, last, int(content)))
-    return found
+def word_windows(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(prints, firsts, windows)``: the hash of the window at every word, and under which print each run of them is filed.
 
+    ``firsts`` has the first window of each run.
+    """
+    words = text.encode("utf-8", "surrogatepass").split()
+    if len(words) < min_words:
+        return (np.empty(0, np.int64),) * 3
+    powers, inverses = _powers(1 << len(words).bit_length())
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:len(words)], dtype=np.uint64)])
+
+    def runs(k):
+        x = (sums[k:] - sums[:-k]) * inverses[:len(words) - k + 1]
+        x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return x ^ (x >> np.uint64(32))
+
+    half = (min_words + 1) // 2
+    parts, windows = runs(half), runs(min_words)
+    least = np.lib.stride_tricks.sliding_window_view(parts, min_words - half + 1).argmin(axis=1) + np.arange(len(windows))
+    firsts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    return parts[least[firsts]].view(np.int64), firsts, windows.view(np.int64)
+
+
+def _filed_windows(texts: DataFrame, min_words: int) -> DataFrame:
+    def rows(doc_id, version, text):
+        prints, firsts, windows = word_windows(text, min_words)
+        _, which, n = np.unique(prints, return_inverse=True, return_counts=True)
+        offsets = pa.array(np.append(firsts, len(windows)), pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [pa.array([doc_id] * len(firsts), pa.int64()), pa.array([version] * len(firsts), pa.int64()), pa.array(prints),
+             pa.array(n[which] > 1), pa.array(firsts, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(windows))], schema=_SCHEMA)
 
-def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
-                rows = [(doc_id, version, line, [dict(zip(("first", "last", "content"), w)) for w in found])
-                        for doc_id, version, text in zip(*[c.to_pylist() for c in batch.slice(start, 500).columns])
-                        for line, found in line_fingerprints(text or "", min_words).items()]
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, f.type) for c, f in zip(zip(*rows), _SCHEMA)], schema=_SCHEMA)
+                found = [rows(*row) for row in zip(*[c.to_pylist() for c in batch.slice(start, 500).columns]) if row[2]]
+                yield from pa.Table.from_batches([b for b in found if b.num_rows], _SCHEMA).combine_chunks().to_batches()
 
     return texts.mapInArrow(run, _DDL)
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
-    """``(id, version, spans)``: per text, the runs of lines ``(first, last)`` that occur earlier.
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """``(id, version, passages)``: per text, the runs of words ``(first, last)`` that occur earlier.
 
     ``version`` is the text's XXH64, which tells rows with the same id apart.
     """
     text = F.col(text_col).cast("string")
-    prints = stage(_fingerprints(docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("version"),
-                                             text.alias("text")), min_words), "line-fingerprints")
-    twice_here = F.size(F.array_distinct("windows.content")) < F.size("windows")
-    shared = prints.groupBy("line").agg(F.count("*").alias("n"), F.bool_or(twice_here).alias("twice_here")) \
-        .where("n > 1 OR twice_here").select("line")
-    matched = stage(prints.join(shared, "line").select("id", "version", F.explode("windows").alias("w"))
-                    .select("id", "version", "w.*"), "line-matches")
+    filed = stage(_filed_windows(docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("version"),
+                                             text.alias("text")), min_words), "word-windows")
+    # Exact copies are told by their version and need no comparison of windows.
+    texts = filed.where("first = 0").select("id", "version").distinct()
+    copied = small_side(stage(texts.groupBy("version").agg(F.min(F.struct("id")).alias("original"), F.count("*").alias("n"))
+                              .where("n > 1").select("version", "original"), "copied-texts"))
+    copies = texts.join(copied, "version").where(F.struct("id") > F.col("original")).select(
+        "id", "version", F.lit(0).cast("long").alias("first"), F.lit(1 << 62).alias("last"))
+
+    shared = (filed.groupBy("print").agg(F.min("version").alias("a"), F.max("version").alias("b"), F.bool_or("again").alias("again"))
+              .where("a < b OR again").select("print"))
+    matched = stage(filed.join(small_side(stage(shared, "shared-prints")), "print")
+                    .select("id", "version", "first", F.posexplode("windows").alias("i", "content"))
+                    .select("id", "version", (F.col("first") + F.col("i")).alias("first"), "content"), "word-matches")
     place = F.struct("id", "version", "first")
     earliest = matched.groupBy("content").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")) \
         .where("earliest < latest").select("content", "earliest")
-    return (matched.join(earliest, "content").where(place > F.col("earliest"))
-            .groupBy("id", "version").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
+    # Staged, so that the join can split the windows of a very common passage over several tasks.
+    later = matched.join(small_side(stage(earliest, "earliest-windows")), "content").where(place > F.col("earliest")).select(
+        "id", "version", "first", (F.col("first") + min_words - 1).alias("last"))
+    return later.union(copies).groupBy("id", "version").agg(F.collect_set(F.struct("first", "last")).alias("passages"))
 
 
 def recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """``(id, version, spans)`` as in ``repeated_lines``: later copies of lines that ``min_texts`` different texts have.
+    """``(id, version, lines)``: per text, the numbers of lines that ``min_texts`` different texts have and that occur earlier.
 
     Lines without a word are no copies of each other.
     """
@@ -105,31 +129,61 @@ def recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, id_col: str = "
                  .groupBy("line").agg(F.count("*").alias("n"), F.min("earliest").alias("earliest"))
                  .where(F.col("n") >= min_texts).select("line", "earliest"))
     return (lines.join(small_side(stage(recurring, "recurring-lines")), "line").where(place > F.col("earliest"))
-            .groupBy("id", "version").agg(F.collect_set(F.struct(F.col("at").alias("first"), F.col("at").alias("last"))).alias("spans")))
+            .groupBy("id", "version").agg(F.collect_set("at").alias("lines")))
 
 
-def _without(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` without the lines in ``spans``, which has one row ``(id, version, spans)`` per text at most."""
-    text = F.col(f"d.{text_col}").cast("string")
-    lines = F.filter(F.split(text, "\n"), lambda line, i: ~F.exists(F.col("s.spans"), lambda s: i.between(s["first"], s["last"])))
-    kept = F.when(F.col("s.spans").isNull(), text).otherwise(F.array_join(lines, "\n"))
-    joined = docs.alias("d").join(spans.alias("s"), F.col(f"d.{id_col}").cast("long").eqNullSafe(F.col("s.id"))
+def cut(text: str | None, passages: list[tuple[int, int]], lines: list[int]) -> str | None:
+    """``text`` without the words in ``passages`` and the lines numbered in ``lines``.
+
+    Lines left without a word go whole, and so do blank lines within a passage.
+    """
+    if text is None:
+        return None
+    if not passages:
+        dropped = set(lines)
+        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in dropped)
+    split = [list(_WORD.finditer(line)) for line in text.split("\n")]
+    gone = np.zeros(sum(map(len, split)), bool)
+    for first, last in passages:
+        gone[first:last + 1] = True
+    dropped, kept, at = set(lines), [], 0
+    for i, (line, words) in enumerate(zip(text.split("\n"), split)):
+        here, at = gone[at:at + len(words)], at + len(words)
+        inside = 0 < at < len(gone) and gone[at - 1] and gone[at]
+        if i in dropped or (here.all() if words else inside):
+            continue
+        if here.any():
+            ends = [word.start() for word in words[1:]] + [len(line)]
+            indent = "" if here[0] else line[:words[0].start()]
+            line = indent + "".join(line[word.start():end] for word, end, out in zip(words, ends, here) if not out)
+            line = line.rstrip() if here[-1] else line
+        kept.append(line)
+    return "\n".join(kept)
+
+
+def _without(docs: DataFrame, found: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` without what is ``found``: one row ``(id, version, passages, lines)`` per text at most."""
+    text, match = F.col(f"d.{text_col}").cast("string"), F.col("s.version").isNotNull()
+    kept = F.when(match, F.udf(lambda *row: cut(*row), "string")(F.when(match, text), "s.passages", "s.lines")).otherwise(text)
+    joined = docs.alias("d").join(found.alias("s"), F.col(f"d.{id_col}").cast("long").eqNullSafe(F.col("s.id"))
                                   & (F.xxhash64(text) == F.col("s.version")), "left")
     return joined.select(*[kept.alias(c) if c == text_col else F.col(f"d.`{c}`") for c in docs.columns])
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
-    """``docs`` with the lines removed that lie in a passage of ``min_words`` or more words seen earlier.
-
-    A passage is a run of whole lines; earlier means a lower ``doc_id``, or
-    further up in the same text, and the first occurrence stays.  Every row
-    stays too, if only with an empty text.  Shorter repeats, null and empty
-    texts are left as they are.  Rows that repeat id and text count as one
-    and keep the same lines; rows without an id come before all others.
-    All columns are kept, and an empty table gives no rows.
+    """``docs`` with the words removed that lie in a passage of ``min_words`` or more words seen earlier.
+
+    A passage may begin and end within a line; white space between its words
+    does not matter.  Earlier means a lower ``doc_id``, or further up in the
+    same text, and the first occurrence stays.  Every row stays too, if only
+    with an empty text.  Shorter repeats, null and empty texts are left as
+    they are.  Rows that repeat id and text count as one and keep the same
+    words; rows without an id come before all others.  All columns are kept,
+    and an empty table gives no rows.
     """
-    return _without(docs, repeated_lines(docs, min_words, id_col, text_col), id_col, text_col)
+    found = repeated_passages(docs, min_words, id_col, text_col).withColumn("lines", F.array().cast("array<long>"))
+    return _without(docs, found, id_col, text_col)
 
 
 def deduplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_texts: int = MIN_TEXTS, id_col: str = "doc_id",
@@ -141,9 +195,11 @@ def deduplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_texts: in
     later copies go, also those further down in the same text.  Exact copies
     of a document count as one text.
     """
-    spans = (repeated_lines(docs, min_words, id_col, text_col).union(recurring_lines(docs, min_texts, id_col, text_col))
-             .groupBy("id", "version").agg(F.flatten(F.collect_list("spans")).alias("spans")))
-    return _without(docs, spans, id_col, text_col)
+    found = (repeated_passages(docs, min_words, id_col, text_col)
+             .unionByName(recurring_lines(docs, min_texts, id_col, text_col), allowMissingColumns=True)
+             .groupBy("id", "version").agg(F.flatten(F.collect_list("passages")).alias("passages"),
+                                           F.flatten(F.collect_list("lines")).alias("lines")))
+    return _without(docs, found, id_col, text_col)
 
 
 def line_deduplication(spark: SparkSession, base_dir: str) -> DataFrame:

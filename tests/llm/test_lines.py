@@ -21,6 +21,19 @@ def plain(texts, min_words):
         yield "\n".join(x for i, x in enumerate(doc) if i not in gone)
 
 
+def plain_words(texts, min_words):
+    """The words of each text outside all runs of min_words words that start at an earlier place too."""
+    seen = set()
+    for words in map(str.split, texts):
+        gone = set()
+        for i in range(len(words) - min_words + 1):
+            run = tuple(words[i:i + min_words])
+            if run in seen:
+                gone.update(range(i, i + min_words))
+            seen.add(run)
+        yield [w for i, w in enumerate(words) if i not in gone]
+
+
 def test_removes_exactly_the_later_passages(make_docs):
     rng = random.Random(5)
     pool = [" ".join(rng.choice("abcdefghij") for _ in range(rng.randrange(8))) for _ in range(12)]
@@ -35,9 +48,11 @@ def test_removes_exactly_the_later_passages(make_docs):
     docs = make_docs(texts).withColumn("spans", F.lit("extra")).withColumn("id", F.lit(7))
     got = lines.drop_repeated_lines(docs, min_words=10)
     assert got.columns == docs.columns
-    want = list(plain(texts, 10))
-    assert [r.text for r in got.orderBy("doc_id").collect()] == want
-    assert want != texts
+    left = [r.text.split() for r in got.orderBy("doc_id").collect()]
+    assert left == list(plain_words(texts, 10))
+    whole_lines = [t.split() for t in plain(texts, 10)]
+    assert all(len(x) <= len(y) for x, y in zip(left, whole_lines, strict=True)) and left != whole_lines
+    assert whole_lines != [t.split() for t in texts]
 
 
 def test_odd_rows(make_docs):
@@ -65,3 +80,11 @@ def test_passages_and_recurring_lines_go_together(make_docs):
     texts = [f"head\n{passage}\na", f"head\nb\n{passage}", "head\nc"]
     got = lines.deduplicate_lines(make_docs(texts)).orderBy("doc_id").collect()
     assert [r.text for r in got] == [texts[0], "b", "c"]
+
+
+def test_passages_within_lines_are_cut_to_the_word(make_docs):
+    passage = " ".join(f"w{i}" for i in range(50))
+    texts = [f"before {passage} after\nend", f"  one two {passage.replace('w20 ', 'w20\n\n')} three\n\nfour", f"five {passage}\nsix",
+             f"seven {passage[3:]}"]
+    got = lines.drop_repeated_lines(make_docs(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [texts[0], "  one two\nthree\n\nfour", "five\nsix", texts[3]]
