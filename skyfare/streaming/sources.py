@@ -9,7 +9,7 @@ from skyfare.sources.tables import table_path, typed
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-BYTES_PER_TRIGGER = "64g"     # a backlog is worked off in steps of this size
+BYTES_PER_TRIGGER = 64 << 30     # 64 GB: a backlog is worked off in steps of this size
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:

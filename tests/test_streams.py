@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyfare.operators import alerts as A
 from skyfare.operators import offers as O
 from skyfare.operators import reports as R
+from skyfare.plans import raw, reports, streams
 from skyfare.sources.tables import Tables
 from skyfare.streaming import jobs as S
 from skyfare.streaming.sources import table_stream
@@ -89,3 +90,12 @@ def test_streaming_run_status_equals_batch_rules(spark, tables, sf001):
     out = run_twice(spark, responses, "fetch_responses", S.streaming_run_status)
     got = spark.read.parquet(out).select("run_id", "started_at", "status", "rows_inserted", "rows_written")
     assert_same(got, reference_sql("streaming_run_status"), sf001)
+
+
+@pytest.mark.parametrize("stream, batch", [
+    (streams.incremental_normalize, raw.normalize_offers),
+    (streams.incremental_replay, raw.replay_archive),
+    (streams.streaming_cheapest, reports.cheapest_by_route),
+])
+def test_stream_jobs_with_default_steps_equal_batch_jobs(spark, sf0001, stream, batch):
+    assert rows(stream(spark, sf0001)) == rows(batch(spark, sf0001))
