@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +12,10 @@ from skyfare.operators import ingest as I
 from skyfare.operators import offers as O
 from skyfare.operators import planning as PL
 from skyfare.session import apply_settings, new_run_dir
-from skyfare.sources.tables import Tables, read_parquet, table_path, typed
-from skyfare.sources.warehouse import Warehouse
+from skyfare.sources.tables import Tables, read_parquet, table_path
+from skyfare.sources.warehouse import ConcurrentLoad, Warehouse
+
+MOST_ATTEMPTS = 5        # of a load that meets others
 
 
 def search_plan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,7 +97,9 @@ def _upsert_routes(spark, wh: Warehouse, responses: DataFrame) -> DataFrame:
 def upsert_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append routes requested by successful non-empty responses and missing from routes."""
     wh = Warehouse(spark, base_dir, new_run_dir(spark, "upsert_routes"))
-    return _upsert_routes(spark, wh, Tables(spark, base_dir).fetch_responses)
+    added = _upsert_routes(spark, wh, Tables(spark, base_dir).fetch_responses)
+    wh.commit()
+    return added
 
 
 def upsert_search_configs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,6 +110,7 @@ def upsert_search_configs(spark: SparkSession, base_dir: str) -> DataFrame:
     requests = I.ok_requests(O.response_outcomes(responses))
     added = wh.stage(I.new_search_configs(requests, wh.table("routes"), wh.table("search_configs")), "configs")
     wh.append("search_configs", added.drop("origin", "destination"))
+    wh.commit()
     return added.select("search_id", F.col("origin").alias("origin_iata"),
                         F.col("destination").alias("destination_iata"), "departure_date", "adults", "cabin",
                         "currency", "non_stop")
@@ -119,16 +123,18 @@ def _runs_to_load(fetch_responses: DataFrame, wh: Warehouse) -> tuple[DataFrame,
     again from everything known of it, which may change its outcome.  Runs
     that another warehouse loaded are left alone.
     """
-    loaded = read_parquet(wh.spark, wh.path("loaded_responses"))
-    fresh = fetch_responses if loaded is None else fetch_responses.join(loaded.select("response_id"), "response_id", "left_anti")
-    elsewhere = wh.table("ingest_runs").where("status <> 'running'").select("run_id")
-    if loaded is not None:
-        elsewhere = elsewhere.join(loaded.select("run_id"), "run_id", "left_anti")
+    loaded = wh.added("loaded_responses").select(*schemas.FETCH_RESPONSES.fieldNames())
+    fresh = fetch_responses.join(loaded.select("response_id"), "response_id", "left_anti")
+    elsewhere = (wh.table("ingest_runs").where("status <> 'running'").select("run_id")
+                 .join(loaded.select("run_id"), "run_id", "left_anti"))
     fresh = wh.stage(fresh.join(elsewhere, "run_id", "left_anti").select(*schemas.FETCH_RESPONSES.fieldNames()), "responses")
-    if loaded is None:
-        return fresh, fresh
-    earlier = typed(loaded, schemas.FETCH_RESPONSES).join(fresh.select("run_id").distinct(), "run_id", "left_semi")
-    return fresh, fresh.unionByName(earlier.select(*fresh.columns))
+    earlier = loaded.join(fresh.select("run_id").distinct(), "run_id", "left_semi")
+    return fresh, fresh.unionByName(earlier)
+
+
+def _run_ids(runs: DataFrame) -> list[int]:
+    """The different ``run_id`` values of a table with a row or more per run."""
+    return [row.run_id for row in runs.select("run_id").distinct().collect()]
 
 
 def log_started_runs(fetch_responses: DataFrame, wh: Warehouse) -> DataFrame:
@@ -137,7 +143,10 @@ def log_started_runs(fetch_responses: DataFrame, wh: Warehouse) -> DataFrame:
     The load later replaces the row by the run's outcome.
     """
     rows = wh.stage(I.started_runs(fetch_responses, wh.table("ingest_runs")), "started-runs")
-    wh.replace_partitions("ingest_runs", rows, ["run_id"])
+    runs = _run_ids(rows)
+    if runs:
+        wh.replace_runs("ingest_runs", rows, runs)
+        wh.commit()
     return rows
 
 
@@ -154,51 +163,56 @@ def fetch_retry_plan(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest(spark: SparkSession, fetch_responses: DataFrame, wh: Warehouse, archive_dir: str) -> DataFrame:
     """Load every response in ``fetch_responses`` not loaded before; return the audit rows of their runs.
 
-    Order of writes: a running row per new run, archive, new routes, new search configs, snapshots (one
-    ``collected_date=/run_id=`` partition per run, files sorted by search
-    id), audit rows, and last the responses themselves as loaded.  Each run's
+    New runs are logged as running and their responses archived.  Then new
+    routes, new search configs, snapshots, audit rows and the loaded responses
+    are written, and one commit makes them count together.  Each run's
     snapshots and audit row replace earlier ones of the same run, so late
     responses and reruns after a stop leave what one whole load would.
+
+    If another load is committed meanwhile, its ids may be the ones chosen
+    here.  The load then starts over from what the other one left.
     """
     apply_settings(spark)
-    batch = uuid.uuid4().hex
+    for _ in range(MOST_ATTEMPTS):
+        try:
+            return _load(fetch_responses, wh, archive_dir)
+        except ConcurrentLoad:
+            wh.refresh()
+    raise ConcurrentLoad(f"{MOST_ATTEMPTS} attempts to load into {wh.append_dir} each met another load")
+
+
+def _load(fetch_responses: DataFrame, wh: Warehouse, archive_dir: str) -> DataFrame:
     fresh, responses = _runs_to_load(fetch_responses, wh)
     log_started_runs(fresh, wh)
-    outcomes = wh.stage(O.response_outcomes(responses), f"outcomes-{batch}")
+    outcomes = wh.stage(O.response_outcomes(responses), "outcomes")
     stored = I.stored_requests(outcomes)
     offers = wh.stage(
         O.response_offers(responses).filter(F.col("reason").isNull())
          .join(stored.select("response_id"), "response_id", "left_semi").drop("connections"),
-        f"offers-{batch}")
+        "offers")
     nonempty = stored.filter(F.col("returned") > 0)
-    violations = wh.stage(I.length_violations(nonempty, offers), f"violations-{batch}")
+    violations = wh.stage(I.length_violations(nonempty, offers), "violations")
     good_requests = nonempty.join(violations.select("run_id"), "run_id", "left_anti")
     good_offers = offers.join(violations.select("run_id"), "run_id", "left_anti")
 
     records = O.archive_records(responses).join(good_requests.select("response_id"), "response_id", "left_semi")
     write_archive(records, archive_dir)
 
-    routes = wh.stage(I.new_routes(good_requests, wh.table("routes")), f"routes-{batch}")
+    routes = wh.stage(I.new_routes(good_requests, wh.table("routes")), "routes")
     wh.append("routes", routes)
-    configs = wh.stage(I.new_search_configs(good_requests, wh.table("routes"), wh.table("search_configs")),
-                       f"configs-{batch}")
+    configs = wh.stage(I.new_search_configs(good_requests, wh.table("routes"), wh.table("search_configs")), "configs")
     wh.append("search_configs", configs.drop("origin", "destination"))
 
     start = F.coalesce(wh.table("fare_snapshots").agg(F.max("snapshot_id")).scalar(), F.lit(0))
-    snaps = wh.stage(I.snapshot_rows(good_offers, wh.table("routes"), wh.table("search_configs"), start),
-                     f"snapshots-{batch}")
+    snaps = wh.stage(I.snapshot_rows(good_offers, wh.table("routes"), wh.table("search_configs"), start), "snapshots")
     counts = snaps.groupBy("run_id").agg(F.count(F.lit(1)).alias("stored"))
-    audit = wh.stage(I.run_audit(outcomes, counts, violations), f"audit-{batch}")
-    # A run that had snapshots and has none any more needs a row to replace its partition.
-    emptied = (audit.where("rows_written = 0").join(wh.stored_runs(), "run_id", "left_semi")
-               .select("run_id", F.col("started_at").alias("collected_at")))
-    wh.replace_partitions(
-        "fare_snapshots",
-        snaps.unionByName(emptied, allowMissingColumns=True)
-             .withColumn("collected_date", F.to_date("collected_at")).sortWithinPartitions("search_id"),
-        ["collected_date", "run_id"])
-    wh.replace_partitions("ingest_runs", audit.drop("rows_written"), ["run_id"])
+    audit = wh.stage(I.run_audit(outcomes, counts, violations), "audit")
+    runs = _run_ids(audit)
+    wh.replace_runs("fare_snapshots",
+                    snaps.withColumn("collected_date", F.to_date("collected_at")).sortWithinPartitions("search_id"), runs)
+    wh.replace_runs("ingest_runs", audit.drop("rows_written"), runs)
     wh.append("loaded_responses", fresh)
+    wh.commit()
     return audit
 
 

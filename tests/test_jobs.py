@@ -217,7 +217,7 @@ def test_ingest_matches_run_rules_and_reruns_add_nothing(spark, sf001):
     audit = PI.ingest(spark, responses, wh, f"{root}/archive")
     fixed = audit.select("run_id", "started_at", "status", "rows_inserted", "rows_written")
     assert_same(fixed, reference_sql("streaming_run_status"), sf001)
-    snaps = spark.read.parquet(wh.path("fare_snapshots"))
+    snaps = wh.added("fare_snapshots")
     n = snaps.count()
     assert n == audit.agg(F.sum("rows_written")).first()[0]
     base_max = Tables(spark, sf001).fare_snapshots.agg(F.max("snapshot_id")).first()[0]
@@ -227,7 +227,7 @@ def test_ingest_matches_run_rules_and_reruns_add_nothing(spark, sf001):
     assert snaps.join(configs, "search_id", "left_anti").count() == 0
     again = PI.ingest(spark, responses, wh, f"{root}/archive")
     assert again.count() == 0
-    assert spark.read.parquet(wh.path("fare_snapshots")).count() == n
+    assert wh.added("fare_snapshots").count() == n
     assert wh.table("ingest_runs").count() == Tables(spark, sf001).ingest_runs.count() + audit.count()
 
 
@@ -276,7 +276,7 @@ def test_fetch_and_ingest_loads_one_new_run(spark, sf001):
     assert responses.agg(F.min("response_id")).first()[0] > t.fetch_responses.agg(F.max("response_id")).first()[0]
     assert [(a.run_id, a.status, a.rows_inserted) for a in audit] == [(last_run + 1, "success", planned)]
     wh = Warehouse(spark, sf001, f"{root}/warehouse")
-    snaps = spark.read.parquet(wh.path("fare_snapshots"))
+    snaps = wh.added("fare_snapshots")
     assert snaps.count() == planned
     assert {(r.price_total, r.duration_minutes, r.collected_at) for r in snaps.collect()} == {
         (Decimal("123.45"), 425, started)}
