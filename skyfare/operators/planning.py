@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -110,6 +111,17 @@ def fetch_offers(plan: DataFrame, transport_factory: Callable[[], Transport], pa
     return plan.join(answers, "request_seq")
 
 
+def is_json(text: str | None) -> bool:
+    """Whether ``text`` is one valid JSON value; a bare ``NaN`` or ``Infinity`` is none."""
+    def refuse(name):
+        raise ValueError(name)
+    try:
+        json.loads(text or "", parse_constant=refuse)
+        return True
+    except (ValueError, RecursionError):
+        return False
+
+
 class RecordedService:
     """A transport that answers from replies recorded for the planned requests.
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -221,44 +219,3 @@ def ingest_run(spark: SparkSession, base_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "ingest")
     wh = Warehouse(spark, base_dir, f"{run_dir}/warehouse")
     return ingest(spark, Tables(spark, base_dir).fetch_responses, wh, f"{run_dir}/archive")
-
-
-def fetch_run(spark: SparkSession, base_dir: str, transport_factory, out_dir: str,
-              started_at: dt.datetime | None = None) -> DataFrame:
-    """Fetch the whole watch list once, as one new run shaped like ``fetch_responses``.
-
-    The run id follows the highest one recorded in the folder's responses and
-    ingest log; response ids follow the highest recorded response id, in
-    request order.  The rows are written to ``out_dir`` before they are
-    returned, so the service is called once per request even if the result
-    is read many times.
-    """
-    t = Tables(spark, base_dir)
-    started = started_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    last_run = F.greatest(
-        F.coalesce(t.fetch_responses.agg(F.max("run_id")).scalar(), F.lit(0)),
-        F.coalesce(t.ingest_runs.agg(F.max("run_id")).scalar(), F.lit(0)))
-    last_response = F.coalesce(t.fetch_responses.agg(F.max("response_id")).scalar(), F.lit(0))
-    answers = PL.fetch_offers(search_plan(spark, base_dir), transport_factory)
-    run = answers.select(
-        (last_response + F.col("request_seq") + 1).cast("bigint").alias("response_id"),
-        (last_run + 1).cast("bigint").alias("run_id"),
-        # From text, so the driver's local time zone cannot shift the zoneless time.
-        F.lit(started.isoformat(sep=" ")).cast("timestamp_ntz").alias("run_started_at"),
-        *[c for c in schemas.FETCH_RESPONSES.fieldNames() if c not in ("response_id", "run_id", "run_started_at")])
-    run.write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
-
-
-def fetch_and_ingest(spark: SparkSession, base_dir: str, transport_factory, run_dir: str | None = None,
-                     started_at: dt.datetime | None = None) -> DataFrame:
-    """One whole run: plan the watch list, fetch it, archive, upsert, append and audit.
-
-    The fetched responses are kept under ``run_dir/responses`` (the new
-    rows of ``fetch_responses``); the warehouse rows go to an overlay over
-    ``base_dir`` under ``run_dir/warehouse``.  Returns the run's audit row.
-    """
-    run_dir = run_dir or new_run_dir(spark, "run")
-    responses = fetch_run(spark, base_dir, transport_factory, f"{run_dir}/responses", started_at)
-    wh = Warehouse(spark, base_dir, f"{run_dir}/warehouse")
-    return ingest(spark, responses, wh, f"{run_dir}/archive")

@@ -247,42 +247,6 @@ def test_a_run_with_a_too_long_code_stores_nothing(spark):
     assert wh.table("fare_snapshots").count() == 0 and wh.table("routes").count() == 0
 
 
-class OneOfferService:
-    """An in-process stand-in for the flight-offer service: one made-up offer per request."""
-
-    def __call__(self):
-        def send(query):
-            o, d, day = query["originLocationCode"], query["destinationLocationCode"], query["departureDate"]
-            offer = {"itineraries": [{"duration": "PT7H5M", "segments": [
-                {"departure": {"iataCode": o, "at": f"{day}T09:00:00"},
-                 "arrival": {"iataCode": d, "at": f"{day}T16:05:00"}, "carrierCode": "ZZ"}]}],
-                "validatingAirlineCodes": ["ZZ"],
-                "price": {"grandTotal": "123.45", "currency": query["currencyCode"]}}
-            return 200, json.dumps({"data": [offer]}), None
-        return send
-
-
-def test_fetch_and_ingest_loads_one_new_run(spark, sf001):
-    root = scratch()
-    started = dt.datetime(2030, 1, 2, 3, 4, 5)
-    audit = PI.fetch_and_ingest(spark, sf001, OneOfferService(), root, started).collect()
-    t = Tables(spark, sf001)
-    planned = PI.search_plan(spark, sf001).count()
-    responses = spark.read.parquet(f"{root}/responses")
-    last_run = max(t.fetch_responses.agg(F.max("run_id")).first()[0], t.ingest_runs.agg(F.max("run_id")).first()[0])
-    assert responses.count() == planned
-    assert {r.run_id for r in responses.select("run_id").collect()} == {last_run + 1}
-    assert responses.select("response_id").distinct().count() == planned
-    assert responses.agg(F.min("response_id")).first()[0] > t.fetch_responses.agg(F.max("response_id")).first()[0]
-    assert [(a.run_id, a.status, a.rows_inserted) for a in audit] == [(last_run + 1, "success", planned)]
-    wh = Warehouse(spark, sf001, f"{root}/warehouse")
-    snaps = wh.added("fare_snapshots")
-    assert snaps.count() == planned
-    assert {(r.price_total, r.duration_minutes, r.collected_at) for r in snaps.collect()} == {
-        (Decimal("123.45"), 425, started)}
-    assert snaps.join(wh.table("search_configs"), "search_id", "left_anti").count() == 0
-
-
 # --------------------------------------------------------------- warehouse
 
 def test_setup_creates_missing_tables_once(spark):
