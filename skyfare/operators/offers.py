@@ -37,15 +37,25 @@ def parse_json(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
 
 # --------------------------------------------------------------- responses
 
+def with_document(fetch_responses: DataFrame) -> DataFrame:
+    """Responses with their parsed body as ``doc``; those that have it already are left as they are.
+
+    Bodies are parsed after the rows are spread over the cluster.  A job that
+    reads responses several times stores them in this form first.
+    """
+    if "doc" in fetch_responses.columns:
+        return fetch_responses
+    return parse_json(spread(fetch_responses), "body", "doc")
+
+
 def parsed_responses(fetch_responses: DataFrame) -> DataFrame:
     """Every response row with its parsed body: ``doc``, ``readable``, ``data`` and ``returned``.
 
     A body is readable when the status is 200 and the body is valid JSON;
     ``data`` is the body's ``data`` member when it is an array (else NULL)
-    and ``returned`` its length, 0 when absent.  The body is parsed once,
-    after the rows are spread over the cluster.
+    and ``returned`` its length, 0 when absent.
     """
-    parsed = parse_json(spread(fetch_responses), "body", "doc")
+    parsed = with_document(fetch_responses)
     with_data = parsed.select("*", F.try_variant_get("doc", "$.data", "array<variant>").alias("data"))
     return with_data.select(
         "*", F.coalesce((F.col("status_code") == 200) & F.col("doc").isNotNull(), F.lit(False)).alias("readable"),
@@ -79,9 +89,9 @@ def response_offers(fetch_responses: DataFrame, with_json: bool = False, dedupe:
     ``offer_json``.  Repeated response rows count once unless ``dedupe`` is
     False, for callers that remove the copies themselves.
     """
-    ok = spread(fetch_responses.filter(F.col("status_code") == 200))
+    ok = with_document(fetch_responses.filter(F.col("status_code") == 200))
     data = F.try_variant_get("doc", "$.data", "array<variant>")
-    exploded = parse_json(ok, "body", "doc").select(*[c for c in RESPONSE_META if c not in ("status_code", "error")],
+    exploded = ok.select(*[c for c in RESPONSE_META if c not in ("status_code", "error")],
                          F.posexplode(data).alias("offer_pos", "o"))
     staged, offer = staged_offers(exploded)
     cols = [F.col("offer_pos").cast("int").alias("offer_pos")]

@@ -9,6 +9,7 @@ from skyfare import schemas
 from skyfare.operators import ingest as I
 from skyfare.operators import offers as O
 from skyfare.operators import planning as PL
+from skyfare.operators import rollup as RO
 from skyfare.session import apply_settings, new_run_dir
 from skyfare.sources.tables import Tables, read_parquet, table_path
 from skyfare.sources.warehouse import ConcurrentLoad, Warehouse
@@ -162,8 +163,8 @@ def ingest(spark: SparkSession, fetch_responses: DataFrame, wh: Warehouse, archi
     """Load every response in ``fetch_responses`` not loaded before; return the audit rows of their runs.
 
     New runs are logged as running and their responses archived.  Then new
-    routes, new search configs, snapshots, audit rows and the loaded responses
-    are written, and one commit makes them count together.  Each run's
+    routes, new search configs, snapshots with their price roll-up, audit rows
+    and the loaded responses are written, and one commit makes them count together.  Each run's
     snapshots and audit row replace earlier ones of the same run, so late
     responses and reruns after a stop leave what one whole load would.
 
@@ -182,6 +183,7 @@ def ingest(spark: SparkSession, fetch_responses: DataFrame, wh: Warehouse, archi
 def _load(fetch_responses: DataFrame, wh: Warehouse, archive_dir: str) -> DataFrame:
     fresh, responses = _runs_to_load(fetch_responses, wh)
     log_started_runs(fresh, wh)
+    responses = wh.stage(O.with_document(responses).drop("body"), "parsed-responses")
     outcomes = wh.stage(O.response_outcomes(responses), "outcomes")
     stored = I.stored_requests(outcomes)
     offers = wh.stage(
@@ -208,6 +210,7 @@ def _load(fetch_responses: DataFrame, wh: Warehouse, archive_dir: str) -> DataFr
     runs = _run_ids(audit)
     wh.replace_runs("fare_snapshots",
                     snaps.withColumn("collected_date", F.to_date("collected_at")).sortWithinPartitions("search_id"), runs)
+    wh.replace_runs("price_rollup", RO.run_rollup(snaps, "run_id").withColumn("collected_date", F.to_date("snapshot_time")), runs)
     wh.replace_runs("ingest_runs", audit.drop("rows_written"), runs)
     wh.append("loaded_responses", fresh)
     wh.commit()

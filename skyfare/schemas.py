@@ -121,6 +121,18 @@ RAW_OFFER_FILES = _schema(
     ("content", T.StringType(), False),
 )
 
+# Prices per search and minute, kept beside the snapshots they sum up.
+PRICE_ROLLUP = _schema(
+    ("search_id", T.LongType(), False),
+    ("snapshot_time", NTZ, False),
+    ("offers", T.LongType(), False),
+    ("priced", T.LongType(), False),
+    ("price_sum", T.DecimalType(22, 2), True),
+    ("min_price", PRICE, True),
+    ("max_price", PRICE, True),
+    ("last_collected_at", NTZ, False),
+)
+
 INPUTS = {
     "watch_routes": WATCH_ROUTES,
     "watch_dates": WATCH_DATES,
@@ -130,7 +142,7 @@ INPUTS = {
     "raw_offer_files": RAW_OFFER_FILES,
 }
 
-ALL_TABLES = {**INPUTS, **WAREHOUSE}
+ALL_TABLES = {**INPUTS, **WAREHOUSE, "price_rollup": PRICE_ROLLUP}
 
 # The eleven fields of a normalized offer, in output order.
 NORMALIZED_OFFER = _schema(

@@ -25,7 +25,8 @@ from skyfare import schemas
 from skyfare.sources.files import create_file, exists
 from skyfare.sources.tables import empty, read_parquet, table_path, typed
 
-BY_RUN = {"fare_snapshots": ["collected_date", "run_id"], "ingest_runs": ["run_id"]}
+# The tables whose rows belong to a run, and the columns that name their folders.
+BY_RUN = {"fare_snapshots": ["collected_date", "run_id"], "price_rollup": ["collected_date"], "ingest_runs": ["run_id"]}
 LOG_ENTRY = "number long, load string, runs array<long>"
 
 
@@ -70,11 +71,12 @@ class Warehouse:
         return reduce(lambda a, b: a & ~b, replaced, counts)
 
     def added(self, name: str) -> DataFrame:
-        """The rows of table ``name`` beyond the base folder, with the columns its folders are named by."""
+        """The rows of table ``name`` beyond the base folder, with their run and the columns its folders are named by."""
         schema = schemas.FETCH_RESPONSES if name == "loaded_responses" else schemas.ALL_TABLES[name]
-        filed = [T.StructField(c, T.DateType() if c == "collected_date" else T.LongType()) for c in BY_RUN.get(name, [])
-                 if c not in schema.fieldNames()] + [T.StructField("load", T.StringType())]
-        schema = T.StructType([*schema.fields, *filed])
+        kinds = {"collected_date": T.DateType(), "run_id": T.LongType(), "load": T.StringType()}
+        filed = {*BY_RUN[name], "run_id", "load"} if name in BY_RUN else {"load"}
+        schema = T.StructType([*schema.fields, *[T.StructField(c, kind) for c, kind in kinds.items()
+                                                 if c in filed and c not in schema.fieldNames()]])
         if not exists(self.spark, self._path(name)):
             return empty(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self._path(name)).where(self._counts(name))
