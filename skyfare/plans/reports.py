@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyfare.operators import facts as FF
 from skyfare.operators import reports as R
-from skyfare.sources.tables import Tables
+from skyfare.sources.tables import Tables, newest_snapshots
 
 
 def _warehouse(spark: SparkSession, base_dir: str):
@@ -14,6 +14,12 @@ def _warehouse(spark: SparkSession, base_dir: str):
     return t.fare_snapshots, t.search_configs, t.routes
 
 
+def _latest(spark: SparkSession, base_dir: str):
+    """The tables for reports on the newest collection, which need no older snapshots."""
+    t = Tables(spark, base_dir)
+    return newest_snapshots(spark, base_dir), t.search_configs, t.routes
+
+
 def fare_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return FF.fare_facts(*_warehouse(spark, base_dir))
 
@@ -23,7 +29,7 @@ def cheapest_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_fares(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.latest_fares(*_warehouse(spark, base_dir))
+    return R.latest_fares(*_latest(spark, base_dir))
 
 
 def latest_fares_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,18 +38,18 @@ def latest_fares_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def route_fares(spark: SparkSession, base_dir: str, origin: str | None = None,
                 destination: str | None = None) -> DataFrame:
-    snaps, configs, routes = _warehouse(spark, base_dir)
+    snaps, configs, routes = _latest(spark, base_dir)
     route = FF.selection(spark, origin, destination) if origin else FF.default_route(routes)
     return R.route_fares(R.latest_rows(snaps, configs, routes), route)
 
 
 def route_options(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.route_options(R.latest_rows(*_warehouse(spark, base_dir)))
+    return R.route_options(R.latest_rows(*_latest(spark, base_dir)))
 
 
 def departure_dates(spark: SparkSession, base_dir: str, origin: str | None = None,
                     destination: str | None = None) -> DataFrame:
-    snaps, configs, routes = _warehouse(spark, base_dir)
+    snaps, configs, routes = _latest(spark, base_dir)
     route = FF.selection(spark, origin, destination) if origin else FF.default_route(routes)
     return R.departure_dates(R.latest_rows(snaps, configs, routes), route)
 
@@ -99,7 +105,7 @@ def cheapest_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest-fares table with its display headings, cheapest first."""
-    return R.display_table(R.latest_fares(*_warehouse(spark, base_dir)), R.LATEST_TABLE)
+    return R.display_table(R.latest_fares(*_latest(spark, base_dir)), R.LATEST_TABLE)
 
 
 def route_table(spark: SparkSession, base_dir: str, origin: str | None = None,

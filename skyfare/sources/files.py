@@ -1,4 +1,4 @@
-"""Small text files in the shared storage that appear whole and never replace each other."""
+"""Small text files that appear whole and never replace each other, and folder names, in the shared storage."""
 
 from __future__ import annotations
 
@@ -35,6 +35,20 @@ def create_file(spark: SparkSession, path: str, text: str) -> bool:
         raise
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def _located(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    storage, target = _located(spark, path)
+    return storage.exists(target)
+
+
+def folder_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of ``column`` that a table's folders are named by; none if they are not, or ``path`` is no folder."""
+    storage, target = _located(spark, path)
+    if not storage.exists(target) or not storage.getFileStatus(target).isDirectory():
+        return []
+    names = [entry.getPath().getName() for entry in storage.listStatus(target)]
+    return [name.split("=", 1)[1] for name in names if name.startswith(f"{column}=")]

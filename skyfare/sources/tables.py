@@ -16,6 +16,7 @@ from pyspark.sql.utils import AnalysisException
 
 from skyfare import schemas
 from skyfare.session import apply_settings
+from skyfare.sources.files import folder_values
 
 
 def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -61,6 +62,28 @@ def read_table(spark: SparkSession, base_dir: str, name: str, required: bool = T
     return typed(df, schema)
 
 
+def newest_rows(table: DataFrame, dates: list[str]) -> DataFrame:
+    """The rows of ``table`` on the newest of ``dates`` that has any, by its folder column ``collected_date``."""
+    for date in sorted(dates, reverse=True):
+        rows = table.where(F.col("collected_date") == F.lit(date).cast("date"))
+        if not rows.isEmpty():
+            return rows
+    return table.limit(0)
+
+
+def newest_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Snapshots among which all of the newest collection are.
+
+    Where the table is filed by collection date, these are the newest date's,
+    found by folder names, so that no scan reaches further back.
+    """
+    path = table_path(base_dir, "fare_snapshots")
+    dates = [value for value in folder_values(spark, path, "collected_date") if not value.startswith("__")]
+    if not dates:
+        return read_table(spark, base_dir, "fare_snapshots")
+    return typed(newest_rows(spark.read.parquet(path), dates), schemas.FARE_SNAPSHOTS)
+
+
 class Tables:
     """The tables of one folder, read lazily by attribute: ``Tables(spark, d).routes``.
 

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyfare import schemas
-from skyfare.sources.files import create_file, exists
-from skyfare.sources.tables import empty, read_parquet, table_path, typed
+from skyfare.sources.files import create_file, exists, folder_values
+from skyfare.sources.tables import empty, newest_rows, newest_snapshots, read_parquet, table_path, typed
 
 # The tables whose rows belong to a run, and the columns that name their folders.
 BY_RUN = {"fare_snapshots": ["collected_date", "run_id"], "price_rollup": ["collected_date"], "ingest_runs": ["run_id"]}
@@ -88,6 +88,12 @@ class Warehouse:
         base = read_parquet(self.spark, table_path(self.base_dir, name)) if self.base_dir else None
         return added if base is None else typed(base, schema).unionByName(added)
 
+    def newest_snapshots(self) -> DataFrame:
+        """Snapshots among which all of the newest collection are: the newest date's of the base and of the loads."""
+        dates = folder_values(self.spark, self._path("fare_snapshots"), "collected_date")
+        added = typed(newest_rows(self.added("fare_snapshots"), dates), schemas.FARE_SNAPSHOTS)
+        return newest_snapshots(self.spark, self.base_dir).unionByName(added) if self.base_dir else added
+
     def append(self, name: str, df: DataFrame) -> None:
         """Write rows that count, beside all others, from the next commit on."""
         schema = schemas.FETCH_RESPONSES if name == "loaded_responses" else schemas.ALL_TABLES[name]

@@ -3,10 +3,14 @@
 import contextlib
 import io
 import re
+import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyfare.plans import alerts, analytics, raw, reports
+from skyfare.sources.tables import read_table, table_path
+from tests.test_jobs import rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -41,6 +45,20 @@ def test_latest_collection_filter_reaches_the_scan(spark, sf001):
     assert "EqualTo(collected_at,ScalarSubquery" in text
 
 
+def test_latest_reports_read_the_newest_date_only(spark, sf001):
+    """Both scans, for the newest time and for its rows, leave the folders of other dates alone."""
+    folder = tempfile.mkdtemp(prefix="skyfare-dated-")
+    for name in ("routes", "search_configs"):
+        read_table(spark, sf001, name).write.parquet(table_path(folder, name))
+    snapshots = read_table(spark, sf001, "fare_snapshots")
+    snapshots.withColumn("collected_date", F.to_date("collected_at")).write.partitionBy("collected_date").parquet(
+        table_path(folder, "fare_snapshots"))
+    text = plan_text(reports.latest_fares(spark, folder))
+    scans = re.findall(r"Scan parquet.*?Location: [^\n]*fare_snapshots.*?PartitionFilters: ([^\n]*)", text, re.S)
+    assert len(scans) == 2 and all("collected_date" in filters for filters in scans)
+    assert rows(reports.latest_fares(spark, folder)) == rows(reports.latest_fares(spark, sf001))
+
+
 def test_leaderboard_limits_before_the_shuffle(spark, sf001):
     text = plan_text(reports.route_leaderboard(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text

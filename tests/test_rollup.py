@@ -53,3 +53,4 @@ def test_loads_keep_the_rollup_in_step(spark, sf0001):
         stored = wh.table("price_rollup")
         assert rows(RO.price_rollup(stored)) == rows(RO.run_rollup(snapshots))
         assert rows(RO.cheapest_by_route(stored, configs, routes)) == rows(R.cheapest_by_route(snapshots, configs, routes))
+        assert rows(R.latest_fares(wh.newest_snapshots(), configs, routes)) == rows(R.latest_fares(snapshots, configs, routes))
