@@ -1,7 +1,7 @@
 """Toxic passages by maximum-scoring segments of token log-odds.
 
 Words are scored by how much likelier they are in toxic documents, with a
-Dirichlet prior that keeps rare words near zero.  A linear scan finds every
+Dirichlet prior that keeps rare words from telling much.  A linear scan finds every
 passage whose summed score cannot be raised by extending or cutting it.
 Extreme-value statistics tell which sums a text of that length would not
 reach by chance, and these add up to the document's score.
@@ -24,8 +24,8 @@ from skyfare.llm.languages import held_out
 
 TRAINING_ROWS = 20_000    # labelled documents the word scores are learned from
 PRIOR_SHARE = 0.1         # weight of the prior, as a share of all counted words
-MIN_Z = 3.0
-BETWEEN = -0.05           # score of a word that is not in the model: passages may have up to a few dozen in a row
+MIN_Z = 2.5
+LEAST_COST = 1e-3         # of a word without a score of its own, so that passages end
 SEARCH_SPACE = 0.1        # the K of extreme-value statistics for segment sums
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -56,35 +56,31 @@ def maximal_segments(scores: list[tuple[int, float]], between: float) -> list[tu
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Scores of telling words, their frequency in clean text, and the share of toxic documents."""
+    """How much likelier words are in toxic than in other documents, as log-odds, and the share of toxic documents.
+
+    ``others`` is the score that all words without one of their own share.
+    """
 
     scores: dict[str, float] = field(default_factory=dict)
-    frequencies: dict[str, float] = field(default_factory=dict)
+    others: float = -1.0
     toxic_share: float = 0.1
 
-    def scale(self) -> float:
-        """The factor that makes sums comparable to chance: the positive root of E[exp(x * score)] = 1."""
-        def excess(x):
-            rest = 1 - sum(self.frequencies.values())
-            return rest * exp(x * BETWEEN) + sum(f * exp(x * self.scores[w]) for w, f in self.frequencies.items()) - 1
-        low, high = 0.0, 1.0
-        while excess(high) < 0 and high < 64:
-            low, high = high, high * 2
-        for _ in range(40):
-            middle = (low + high) / 2
-            low, high = (middle, high) if excess(middle) < 0 else (low, middle)
-        return high
-
-    def judge(self, text: str | None, scale: float) -> tuple[float, list[tuple[int, int, float]]]:
-        """The text's score, and its significant passages as word positions ``(first, last, evidence)``."""
+    def judge(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
+        """The text's score, and its significant passages as word positions ``(first, last, evidence)``.
+
+        In text that is not toxic, ``exp(score)`` is 1 on average, as for any
+        log-odds.  A segment sum of s then turns up by chance in about
+        ``exp(-s)`` times as many places as the text has, however common the
+        telling words are.
+        """
         words = WORD.findall((text or "").lower())
         odds = log(self.toxic_share / (1 - self.toxic_share))
         passages = []
         if not self.scores.keys().isdisjoint(words):
             hits = [(i, self.scores[word]) for i, word in enumerate(words) if word in self.scores]
             chance = log(max(1.0, SEARCH_SPACE * len(words)))
-            passages = [(first, last, scale * total - chance) for first, last, total in maximal_segments(hits, BETWEEN)
-                        if scale * total > chance]
+            passages = [(first, last, total - chance) for first, last, total in maximal_segments(hits, self.others)
+                        if total > chance]
         return 1 / (1 + exp(-min(50.0, odds + sum(p[2] for p in passages)))), passages
 
 
@@ -92,8 +88,9 @@ def learn_toxicity(labelled: DataFrame, text_col: str = "text", toxic_col: str =
     """Word scores from texts labelled 0 or 1.
 
     A word counts once for each pair of neighbours it has, so that copies of
-    one document do not make its words telling.  The log-odds of a word are
-    taken when they exceed ``MIN_Z`` standard deviations.
+    one document do not make its words telling.  A word has log-odds of its
+    own when they exceed ``MIN_Z`` standard deviations; all others are taken
+    as one word, whose log-odds come from what they add up to.
     """
     schema = pa.schema([("word", pa.string()), ("context", pa.int64()), ("toxic", pa.int32())])
 
@@ -117,10 +114,11 @@ def learn_toxicity(labelled: DataFrame, text_col: str = "text", toxic_col: str =
     prior = (F.col("y1") + F.col("y0")) * PRIOR_SHARE
     total = (n1 + n0) * PRIOR_SHARE
     a, b = F.col("y1") + prior, F.col("y0") + prior
-    score = F.log(a / (n1 + total - a)) - F.log(b / (n0 + total - b))
+    score = F.log(a / (n1 + total)) - F.log(b / (n0 + total))
     telling = (counts.select("word", score.alias("score"), (score / F.sqrt(1 / a + 1 / b)).alias("z"),
-                             (b / (n0 + total)).alias("frequency")).where(F.col("z") >= MIN_Z).collect())
-    return ToxicityModel({r.word: r.score for r in telling}, {r.word: r.frequency for r in telling},
+                             (a / (n1 + total)).alias("toxic"), (b / (n0 + total)).alias("clean")).where(F.col("z") >= MIN_Z).collect())
+    toxic, clean = (min(sum(row[name] for row in telling), 0.99) for name in ("toxic", "clean"))
+    return ToxicityModel({row.word: row.score for row in telling}, min(log((1 - toxic) / (1 - clean)), -LEAST_COST),
                          min(0.5, max(1 / (documents_seen + 2), share)))
 
 
@@ -141,9 +139,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     schema = pa.schema([("doc_id", pa.int64()), ("score", pa.float64()), ("passages", passages)])
 
     def run(batches):
-        scale = model.scale()
         for batch in batches:
-            found = [model.judge(text.as_py(), scale) for text in batch.column(1)]
+            found = [model.judge(text.as_py()) for text in batch.column(1)]
             spans = [[dict(zip(("first", "last", "evidence"), p)) for p in f] for _, f in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s for s, _ in found], pa.float64()), pa.array(spans, passages)], schema=schema)

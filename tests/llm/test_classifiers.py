@@ -52,6 +52,16 @@ def test_toxicity_of_odd_rows(make_docs):
     assert toxicity.score_toxicity(make_docs([]), model).count() == 0
 
 
+def test_toxic_words_may_be_common(make_docs):
+    """Also where most words of the training rows are toxic (invented ones here)."""
+    texts = [f"zonk bleeg {a} zonk {b} bleeg" for a in "abcdefgh" for b in "ijklmnop"]
+    calm = [f"tree {a} {b} river" for a in "abcdefgh" for b in "ij"]
+    model = toxicity.learn_toxicity(make_docs(texts + calm).withColumn("toxic", (F.col("doc_id") < len(texts)).cast("int")))
+    rows = toxicity.score_toxicity(make_docs(["a tree by the river", "zonk bleeg zonk bleeg zonk", "a"]), model).orderBy("doc_id").collect()
+    assert [r.score >= 0.7 for r in rows] == [False, True, False]
+    assert len(rows[1].passages) == 1
+
+
 def test_languages_of_unseen_documents(spark, sf001):
     found = languages.document_languages(spark, sf001).where("held_out").join(
         documents(spark, sf001).select("doc_id", "lang"), "doc_id").where("lang IS NOT NULL").collect()
