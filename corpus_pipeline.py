@@ -13,7 +13,7 @@ from skyfare.llm.common import documents, read, stage
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be identified."""
+    """Drop documents in which no language can be identified; the others get the language found as ``lang``."""
     return languages.keep_identified(docs)
 
 

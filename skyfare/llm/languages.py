@@ -151,20 +151,25 @@ def held_out(docs: DataFrame, parts: int, part: int):
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without those in which no language can be identified: null texts and texts without a letter.
+    """``docs`` without those in which no language can be identified, and with ``lang`` naming the one found in the others.
 
-    The model is learned from the rows of ``docs`` that name their language.
-    If none does, every text with a letter stays.
+    Null texts and texts without a letter go.  The model is learned from the
+    rows of ``docs`` that name their language.  If none does, every text with
+    a letter stays as it is.
     """
     model = learn_languages(docs.where(~held_out(docs, 5, 0)))
 
-    def identified(text):
-        return bool(model.shares(text)) if model.languages else len(trigrams(text or "")) > 0
-
     def run(batches):
         for batch in batches:
-            text = batch.column(batch.schema.names.index("text"))
-            yield batch.filter(pa.array([identified(t.as_py()) for t in text], pa.bool_()))
+            names = batch.schema.names
+            texts = [text.as_py() for text in batch.column(names.index("text"))]
+            if model.languages:
+                found = [next(iter(model.shares(text)), None) for text in texts]
+                batch = batch.set_column(names.index("lang"), batch.schema.field("lang"), pa.array(found, pa.string()))
+                keep = [lang is not None for lang in found]
+            else:
+                keep = [len(trigrams(text or "")) > 0 for text in texts]
+            yield batch.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

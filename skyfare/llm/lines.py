@@ -177,7 +177,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str =
                    .where("n > 1").select("version", "original"), "copied-texts")
     marked = texts.join(small_side(copied), "version", "left")
     later_copy = F.coalesce(F.struct("id") > F.col("original"), F.lit(False))
-    copies = marked.where(later_copy & (F.size(pieces(F.col("text"), ASCII_SPACE)) >= min_words)).select(
+    # Within the condition, so that only copies have their words counted.
+    copies = marked.where(F.when(later_copy, F.size(pieces(F.col("text"), ASCII_SPACE)) >= min_words)).select(
         "id", "version", F.array(F.lit(-1)).alias("passages")).distinct()
     originals = marked.where(~later_copy)
 

@@ -185,11 +185,12 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
     are no near-duplicates are different documents.  Documents without an id
     cannot be told apart and stay.
     """
+    version = "_".join(["version", *docs.columns])      # longer than any column's name, so none has it
     groups = _grouped(docs, "doc_id", "text", shingle_words, max_bits)
     kept = (groups.where("doc_id = component_id").groupBy("component")
-            .agg(F.min(F.struct("doc_id", "version")).alias("k")).select("k.doc_id", F.col("k.version").alias("_version")))
-    named = (docs.withColumn("_version", F.xxhash64(F.col("text").cast("string")))
-             .join(kept, ["doc_id", "_version"], "left_semi").dropDuplicates(["doc_id", "_version"]))
+            .agg(F.min(F.struct("doc_id", "version")).alias("k")).select("k.doc_id", F.col("k.version").alias(version)))
+    named = (docs.withColumn(version, F.xxhash64(F.col("text").cast("string")))
+             .join(kept, ["doc_id", version], "left_semi").dropDuplicates(["doc_id", version]))
     return named.select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
