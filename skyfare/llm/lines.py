@@ -29,7 +29,7 @@ from skyfare.llm.text import ASCII_SPACE, pieces
 
 MIN_WORDS = 50
 MIN_TEXTS = 3              # two texts may share a short line by chance
-SLICE_BYTES = 4 << 20      # text looked at at once, unless one text is longer
+SLICE_BYTES = 1 << 19      # text looked at at once, unless one text is longer: some 50 MB of numbers
 FILTER_BITS = 1 << 30      # of the filter for shared hashes at most: 128 MB
 BITS_PER_PRINT = 64        # of the filter, while there are few: one hash in 64 passes by chance
 
