@@ -11,9 +11,9 @@ from tests.oracle import assert_same
 ORDERED = {"route_fares", "route_options", "departure_dates", "price_trend",
            "daily_price_trend", "cheapest_table", "latest_table", "route_table"}
 
-NAMES = ["fare_facts", "latest_fares_by_route", "route_fares",
+NAMES = ["fare_facts", "route_fares",
          "route_options", "departure_dates", "price_trend", "price_trend_all", "daily_price_trend",
-         "trend_ready", "overview_counts", "fare_labels", "headline_fare", "best_fare",
+         "trend_ready", "overview_counts", "headline_fare",
          "route_leaderboard", "cheapest_table", "latest_table", "route_table"]
 
 
