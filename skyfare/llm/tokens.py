@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 1_000_000     # words a worker remembers, in some 150 MB; later ones are encoded each time
+CACHED_WORDS = 300_000       # words a worker remembers, in some 50 MB; later ones are encoded each time
 _PUNCTUATION = punctuation.encode()
 
 # Spark gives out the cores; threads of a task's own would take others'.
