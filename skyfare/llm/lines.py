@@ -21,7 +21,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfare.llm.common import documents, small_side, stage
@@ -33,6 +33,8 @@ SLICE_BYTES = 1 << 19      # text looked at at once, unless one text is longer:
 FILTER_BITS = 1 << 30      # of the filter for shared hashes at most: 128 MB
 BITS_PER_PRINT = 64        # of the filter, while there are few: one hash in 64 passes by chance
 
+_NO_ID = -1 << 63          # rows without an id come before all others
+
 _BASE = 0x9E3779B97F4A7C15
 _WORD = re.compile("[^\x20\t-\r]+")
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -150,33 +152,44 @@ def print_filter(prints: DataFrame) -> np.ndarray:
 
 
 def windows_in(texts: DataFrame, bitmap: np.ndarray, min_words: int) -> DataFrame:
-    """``(content, id, version, first)``: the windows whose print passes the filter, by their hash and first word."""
-    schema = pa.schema([("content", pa.int64()), ("id", pa.int64()), ("version", pa.int64()), ("first", pa.int32())])
+    """``(content, id, version, first, again)``: the windows whose print passes the filter, by their hash and first word.
+
+    ``again`` tells that the window also stands further up in the same text.
+    """
+    schema = pa.schema([("content", pa.int64()), ("id", pa.int64()), ("version", pa.int64()), ("first", pa.int32()),
+                        ("again", pa.bool_())])
 
     def rows(batch, text, first, filed, prints, windows):
         bit = prints & np.uint64(len(bitmap) * 8 - 1)
         passed = np.flatnonzero(bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
         which = pa.array(text[passed])
+        again = np.ones(len(passed), bool)
+        again[np.unique(windows[passed] + text[passed].astype(np.uint64) * np.uint64(_BASE), return_index=True)[1]] = False
         return [pa.array(windows[passed].view(np.int64)), batch.column(0).take(which), batch.column(1).take(which),
-                pa.array(first[passed], pa.int32())]
+                pa.array(first[passed], pa.int32()), pa.array(again)]
+
+    return _over_windows(texts, min_words, schema, "content long, id long, version long, first int, again boolean", rows)
+
 
-    return _over_windows(texts, min_words, schema, "content long, id long, version long, first int", rows)
+def place_id(id_col: str) -> Column:
+    """The number that tells which rows come earlier: the id, or the least number where there is none."""
+    return F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``(id, version, passages)``: per text, the first words of all windows of ``min_words`` words that occur earlier.
 
-    ``version`` is the text's XXH64, which tells rows with the same id apart.
+    ``id`` is the row's :func:`place_id`.  ``version`` is the text's XXH64, which tells rows with the same id apart.
     A text that an earlier row has too has a first word of -1: it goes whole.
     """
     text = F.col(text_col).cast("string")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("version"), text.alias("text")).where("text IS NOT NULL")
+    texts = docs.select(place_id(id_col).alias("id"), F.xxhash64(text).alias("version"), text.alias("text")).where("text IS NOT NULL")
     # Exact copies are told by their version and need no comparison of windows.
-    copied = stage(texts.groupBy("version").agg(F.min(F.struct("id")).alias("original"), F.count("*").alias("n"))
+    copied = stage(texts.groupBy("version").agg(F.min("id").alias("original"), F.count("*").alias("n"))
                    .where("n > 1").select("version", "original"), "copied-texts")
     marked = texts.join(small_side(copied), "version", "left")
-    later_copy = F.coalesce(F.struct("id") > F.col("original"), F.lit(False))
+    later_copy = F.coalesce(F.col("id") > F.col("original"), F.lit(False))
     # Within the condition, so that only copies have their words counted.
     copies = marked.where(F.when(later_copy, F.size(pieces(F.col("text"), ASCII_SPACE)) >= min_words)).select(
         "id", "version", F.array(F.lit(-1)).alias("passages")).distinct()
@@ -184,11 +197,18 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str =
 
     bitmap = print_filter(stage(shared_prints(originals, min_words), "shared-prints"))
     matched = stage(windows_in(originals, bitmap, min_words), "word-windows")
-    place = F.struct("id", "version", "first")
-    earliest = matched.groupBy("content").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Least numbers are found by hashing; the least of a struct would have all windows sorted.
+    earliest = matched.groupBy("content").agg(F.min("id").alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
     # Staged, so that the join can split the windows of a very common passage over several tasks.
-    later = matched.join(small_side(stage(earliest, "earliest-windows")), "content").where(place > F.col("earliest"))
-    return later.groupBy("id", "version").agg(F.collect_set("first").alias("passages")).union(copies)
+    later = (matched.join(small_side(stage(earliest, "earliest-windows")), "content")
+             .where(F.col("again") | (F.col("id") > F.col("earliest"))).select("id", "version", "first"))
+    # Different texts with one id: the lower version comes first.
+    shared_ids = stage(originals.groupBy("id").agg(F.min("version").alias("least"), F.max("version").alias("most"))
+                       .where("least < most").select("id"), "shared-ids")
+    twins = matched.join(small_side(shared_ids), "id")
+    first_twins = twins.groupBy("content", "id").agg(F.min("version").alias("earliest"))
+    later_twins = twins.join(first_twins, ["content", "id"]).where("version > earliest").select("id", "version", "first")
+    return later.union(later_twins).groupBy("id", "version").agg(F.collect_set("first").alias("passages")).union(copies)
 
 
 def recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, id_col: str = "doc_id",
@@ -198,7 +218,7 @@ def recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, id_col: str = "
     Lines without a word are no copies of each other.
     """
     text = F.col(text_col).cast("string")
-    lines = stage(docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("version"),
+    lines = stage(docs.select(place_id(id_col).alias("id"), F.xxhash64(text).alias("version"),
                               F.posexplode(F.split(text, "\n")).alias("at", "content"))
                   .where(F.col("content").rlike(r"\S"))
                   .select("id", "version", "at", F.xxhash64("content").alias("line")), "lines")
@@ -252,7 +272,7 @@ def _without(docs: DataFrame, found: DataFrame, min_words: int, id_col: str, tex
                           for t, p, at in zip(text, passages, lines)], dtype=object)
 
     text = F.col(f"d.{text_col}").cast("string")
-    joined = docs.alias("d").join(found.alias("s"), F.col(f"d.{id_col}").cast("long").eqNullSafe(F.col("s.id"))
+    joined = docs.alias("d").join(found.alias("s"), (place_id(f"d.{id_col}") == F.col("s.id"))
                                   & (F.xxhash64(text) == F.col("s.version")), "left")
     # Only the texts that lose something go through Python.
     match = F.col("s.version").isNotNull()

@@ -88,3 +88,15 @@ def test_passages_within_lines_are_cut_to_the_word(make_docs):
              f"seven {passage[3:]}"]
     got = lines.drop_repeated_lines(make_docs(texts)).orderBy("doc_id").collect()
     assert [r.text for r in got] == [texts[0], "  one two\nthree\n\nfour", "five\nsix", texts[3]]
+
+
+def test_texts_that_share_an_id_are_compared_too(make_docs):
+    passage = " ".join(f"word{i}" for i in range(60))
+    docs = make_docs([(7, "one " + passage), (7, "other " + passage), (None, "none " + passage)])
+    kept = [row.text for row in lines.drop_repeated_lines(docs).collect()]
+    assert sorted(text.split()[0] for text in kept) == ["none", "one", "other"]
+    assert sorted(len(text.split()) for text in kept) == [1, 1, 61]
+    assert max(kept, key=len).startswith("none")
+
+    docs = make_docs([(7, "one " + passage), (7, "other " + passage)])
+    assert sorted(len(row.text.split()) for row in lines.drop_repeated_lines(docs).collect()) == [1, 61]
