@@ -65,17 +65,6 @@ def curve_keys(documents_ids: list[np.ndarray]) -> np.ndarray:
     return hilbert_keys((scaled * ((1 << AXIS_BITS) - 1)).astype(np.int64), AXIS_BITS)
 
 
-def _with_keys(coded: DataFrame, kind: str) -> DataFrame:
-    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("curve", pa.int64())])
-
-    def run(batches):
-        for batch in batches:
-            keys = curve_keys([np.frombuffer(ids.as_buffer(), kind) for ids in batch.column(1)])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys)], schema=schema)
-
-    return coded.mapInArrow(run, "doc_id long, ids binary, curve long")
-
-
 def fill_sequences(texts: Iterable[tuple[int, np.ndarray]], length: int) -> Iterator[list[tuple]]:
     """Cut a stream of ``(doc_id, ids)`` into sequences, lists of ``(doc_id, start, ids, doc_tokens)``.
 
@@ -144,9 +133,9 @@ def pack_documents(docs: DataFrame, end_id: int, length: int = 2048, tokenizer:
         raise ValueError("length must be a power of two")
     definition = tokenizer_definition(tokenizer)
     kind = id_type(definition, end_id)
-    keyed = stage(_with_keys(token_documents(docs, end_id, definition, id_col, text_col), kind), "packing")
+    keyed = stage(token_documents(docs, end_id, definition, id_col, text_col, keys=curve_keys), "packing")
     # The id behind the key lets a crowd of equal documents spread over several tasks.
-    return (keyed.repartitionByRange("curve", "doc_id").sortWithinPartitions("curve", "doc_id")
+    return (keyed.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
             .select("doc_id", "ids").mapInArrow(
                 _fill(length, kind), "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"))
 

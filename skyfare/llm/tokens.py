@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 from string import ascii_lowercase, punctuation
@@ -96,13 +97,16 @@ def id_type(definition: str, end_id: int) -> str:
 
 
 def token_documents(docs: DataFrame, end_id: int, definition: str,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    id_col: str = "doc_id", text_col: str = "text",
+                    keys: Callable[[list[np.ndarray]], np.ndarray] | None = None) -> DataFrame:
     """``(doc_id, ids)`` for every row of ``docs``: its text's ids and then ``end_id``.
 
     ``ids`` holds integers of :func:`id_type`.  A null text has no ids before
-    ``end_id``.
+    ``end_id``.  ``keys``, if given, makes a column ``key``: one long for each
+    document of a list.  It runs in the same Python worker, as a step of its
+    own would keep a second one, with all its memory, beside each task.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())])
+    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())] + [("key", pa.int64())] * bool(keys))
     kind = id_type(definition, end_id)
     end = np.array([end_id], kind).tobytes()
 
@@ -112,7 +116,8 @@ def token_documents(docs: DataFrame, end_id: int, definition: str,
             for start in range(0, batch.num_rows, 2000):
                 part = batch.slice(start, 2000)
                 ids = [found.astype(kind).tobytes() + end for found in encode(part.column(1).to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], schema=schema)
+                key = [pa.array(keys([np.frombuffer(found, kind) for found in ids]), pa.int64())] if keys else []
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), *key], schema=schema)
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-            .mapInArrow(run, "doc_id long, ids binary"))
+            .mapInArrow(run, "doc_id long, ids binary" + (", key long" if keys else "")))
