@@ -4,8 +4,10 @@ import datetime as dt
 import json
 import os
 import tempfile
+import uuid
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyfare import schemas
@@ -109,6 +111,48 @@ def test_failed_delivery_does_not_stop_the_rest(spark):
     assert len(os.listdir(folder)) == 2
 
 
+class CountingSender:
+    """Leaves a file for every message sent; its process ends after ``lives`` messages."""
+
+    def __init__(self, folder, lives=None):
+        self.folder, self.lives = folder, lives
+
+    def __call__(self):
+        left = [self.lives]
+
+        def send(outbox_id, message):
+            if left[0] == 0:
+                os._exit(1)
+            left[0] = None if left[0] is None else left[0] - 1
+            open(os.path.join(self.folder, f"{outbox_id}-{uuid.uuid4().hex}"), "w").close()
+        return send
+
+
+def test_delivery_started_over_resends_only_what_was_not_logged(spark):
+    sent, ledger = scratch(), f"{scratch()}/ledger"
+    outbox = spark.range(40).select(F.concat(F.lit("m"), "id").alias("outbox_id"), F.lit("console").alias("channel"),
+                                    F.lit("made up").alias("message")).coalesce(1)
+    with pytest.raises(Exception):
+        A.deliver(outbox, {"console": CountingSender(sent, lives=15)}, ledger, logged_every=1).collect()
+    before = len(os.listdir(sent))
+    assert 0 < before < 40
+    for _ in range(2):
+        status = A.deliver(outbox, {"console": CountingSender(sent)}, ledger, logged_every=1).collect()
+        assert sorted(r.outbox_id for r in status if r.status == "delivered") == sorted(f"m{i}" for i in range(40))
+        # All messages arrived once; what a process sent last may not have been logged.
+        ids = [name.split("-")[0] for name in os.listdir(sent)]
+        assert len(set(ids)) == 40 and len(ids) <= 40 + 8
+
+
+def test_failed_messages_are_tried_again(spark):
+    sent, ledger = scratch(), f"{scratch()}/ledger"
+    outbox = A.alert_outbox(alert_rows(spark))
+    first = A.deliver(outbox, {"console": CountingSender(sent), "markdown": Boom()}, ledger).collect()
+    again = A.deliver(outbox, {"console": CountingSender(sent), "markdown": CountingSender(sent)}, ledger).collect()
+    assert {(r.channel, r.status) for r in first} == {("console", "delivered"), ("markdown", "failed")}
+    assert {r.status for r in again} == {"delivered"} and len(os.listdir(sent)) == len(again)
+
+
 def test_check_job_writes_outbox_delivery_and_summary(spark, sf001):
     run_dir = scratch()
     out = PA.run_check(spark, sf001, run_dir)
