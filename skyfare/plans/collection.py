@@ -20,7 +20,7 @@ from skyfare.operators import offers as O
 from skyfare.operators import planning as PL
 from skyfare.plans.ingest import ingest, search_plan
 from skyfare.session import new_run_dir
-from skyfare.sources.files import create_file, exists
+from skyfare.sources.files import LineLog, create_file, exists
 from skyfare.sources.tables import Tables, table_path
 from skyfare.sources.warehouse import Warehouse
 
@@ -28,30 +28,34 @@ RUN = "run_id long, first_response_id long, started_at string, plan string"
 ANSWER = "request_seq int, fetched_at timestamp_ntz, status_code int, body string, error string"
 
 
+def _answers(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The answers logged in ``log_dir``, without one that a stop cut off."""
+    return spark.read.schema(ANSWER).json(log_dir).where("request_seq IS NOT NULL")
+
+
 def send_in_order(spark: SparkSession, params: list[dict], send: PL.Transport, log_dir: str) -> None:
-    """Send requests in order until one fails, writing each answer to a file of its own in ``log_dir`` first.
+    """Send requests in order until one fails, logging each answer in ``log_dir`` before the next is sent.
 
     Requests answered there already are not sent again, nor is any behind a
-    failure.  After a stop between an answer and its file, that one request is
+    failure.  After a stop between an answer and its log entry, that one request is
     repeated.  A request fails unless it gets status 200 and a JSON body.
     """
-    answered = {}
-    if exists(spark, log_dir):
-        answered = {row.request_seq: row for row in spark.read.schema(ANSWER).json(log_dir).collect()}
-    for query in params:
-        seq = query["request_seq"]
-        if seq in answered:
-            status, body = answered[seq].status_code, answered[seq].body
-        else:
-            try:
-                status, body, error = send({name: query[name] for name in PL.PARAM_NAMES})
-            except Exception as exc:
-                status, body, error = None, None, f"{type(exc).__name__}: {exc}"
-            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            answer = {"request_seq": seq, "fetched_at": now.isoformat(), "status_code": status, "body": body, "error": error}
-            create_file(spark, f"{log_dir}/{seq:08}.json", json.dumps(answer))
-        if status != 200 or not PL.is_json(body):
-            return
+    with LineLog(spark, log_dir) as log:
+        answered = {row.request_seq: row for row in _answers(spark, log_dir).collect()} if exists(spark, log_dir) else {}
+        for query in params:
+            seq = query["request_seq"]
+            if seq in answered:
+                status, body = answered[seq].status_code, answered[seq].body
+            else:
+                try:
+                    status, body, error = send({name: query[name] for name in PL.PARAM_NAMES})
+                except Exception as exc:
+                    status, body, error = None, None, f"{type(exc).__name__}: {exc}"
+                now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                log.add(json.dumps({"request_seq": seq, "fetched_at": now.isoformat(), "status_code": status,
+                                    "body": body, "error": error}))
+            if status != 200 or not PL.is_json(body):
+                return
 
 
 def _open_run(spark: SparkSession, base_dir: str, wh: Warehouse, run_dir: str, started_at: str):
@@ -97,7 +101,7 @@ def collect_fares(spark: SparkSession, base_dir: str, transport_factory, run_dir
     if not params:
         return _report(plan, plan.select("request_seq", F.lit(0).alias("returned"), F.lit(0).alias("kept"), F.lit(True).alias("readable")), False)
 
-    responses = plan.join(spark.read.schema(ANSWER).json(f"{run_dir}/answers"), "request_seq").select(
+    responses = plan.join(_answers(spark, f"{run_dir}/answers"), "request_seq").select(
         (F.col("request_seq") + run.first_response_id).cast("bigint").alias("response_id"),
         F.lit(run.run_id).cast("bigint").alias("run_id"),
         # From text, so that no local time zone can shift the zoneless time.

@@ -1,6 +1,7 @@
 """A collection sends in order, stops at the first failure, and resumes without repeating anything."""
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from skyfare.operators import offers as O
 from skyfare.operators import planning as PL
 from skyfare.plans import collection
 from skyfare.plans.ingest import search_plan
+from skyfare.sources.files import LineLog
 from skyfare.sources.tables import Tables, table_path
 from skyfare.sources.warehouse import Warehouse
 from tests.conftest import data_dir
@@ -92,6 +94,32 @@ def test_a_stopped_run_goes_on_where_it_was(spark, watched):
     assert [(r.status, r.rows_inserted) for r in wh.table("ingest_runs").collect()] == [("success", 6)]
 
 
+def test_each_answer_is_stored_before_the_next_request_and_all_share_a_file(spark):
+    log, stored = scratch(), []
+
+    def send(query):
+        files = [os.path.join(log, name) for name in os.listdir(log) if not name.endswith(".crc")] if os.path.exists(log) else []
+        stored.append(sum(len(open(name).readlines()) for name in files))
+        return 200, "{}", None
+
+    params = [{"request_seq": i, **dict.fromkeys(PL.PARAM_NAMES, "x")} for i in range(40)]
+    collection.send_in_order(spark, params, send, log)
+    assert stored == list(range(40))
+    assert len([name for name in os.listdir(log) if name.endswith(".json")]) == 1
+
+
+def test_a_log_left_open_is_read_up_to_its_last_whole_line(spark):
+    log, asked = scratch(), []
+    crashed = LineLog(spark, log)
+    # Made-up answers; the last one is cut off as by a crash.
+    crashed.add('{"request_seq": 0, "status_code": 200, "body": "{}"}')
+    crashed.add('{"request_seq": 1, "status_code": 200, "bo')
+    params = [{"request_seq": i, **dict.fromkeys(PL.PARAM_NAMES, str(i))} for i in range(3)]
+    for _ in range(2):
+        collection.send_in_order(spark, params, lambda query: (asked.append(query["max"]), (200, "{}", None))[1], log)
+    assert asked == ["1", "2"]
+
+
 def test_a_second_run_knows_the_searches_of_the_first(spark, watched):
     shared = f"{scratch()}/warehouse"
     for new in (True, False):
