@@ -15,6 +15,8 @@ reported quality is measured on data the model never saw.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -28,12 +30,24 @@ from skyfare.operators.history import iso_weekday
 
 NUMERIC = ["days_before", "change_pct", "vs_mean", "vs_min", "offers", "collections", "adults_f", "non_stop_f"]
 CATEGORICAL = ["cabin", "weekday_s"]
+SNAPSHOTS_PER_TASK = 500_000      # sorting their collections takes some 200 MB
+
+
+def _by_search(fare_snapshots: DataFrame) -> DataFrame:
+    """Priced snapshots with each search's rows together, over more tasks the longer the history is.
+
+    A number of tasks that stays the same would need memory in proportion to
+    the history.  The count reads no column.
+    """
+    usual = int(fare_snapshots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual, math.ceil(fare_snapshots.count() / SNAPSHOTS_PER_TASK))
+    return (fare_snapshots.filter(F.col("price_total").isNotNull()).select("search_id", "collected_at", "price_total")
+            .repartition(tasks, "search_id"))
 
 
 def collection_features(fare_snapshots: DataFrame, search_configs: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per (search, collection) before departure, with features and the fall label."""
-    per_run = (fare_snapshots.filter(F.col("price_total").isNotNull())
-               .groupBy("search_id", "collected_at")
+    per_run = (_by_search(fare_snapshots).groupBy("search_id", "collected_at")
                .agg(F.min("price_total").cast("double").alias("p"), F.count(F.lit(1)).alias("offers")))
     rows = per_run.join(search_dims(search_configs, routes), "search_id").withColumn(
         "days_before", F.datediff("departure_date", F.to_date("collected_at")))
