@@ -184,7 +184,8 @@ def _load(fetch_responses: DataFrame, wh: Warehouse, archive_dir: str) -> DataFr
     fresh, responses = _runs_to_load(fetch_responses, wh)
     log_started_runs(fresh, wh)
     responses = wh.stage(O.with_document(responses).drop("body"), "parsed-responses")
-    outcomes = wh.stage(O.response_outcomes(responses), "outcomes")
+    # Without the counts of kept and distinct offers, which would take reading every offer once more.
+    outcomes = wh.stage(O.response_outcomes(responses).drop("kept", "distinct_offers"), "outcomes")
     stored = I.stored_requests(outcomes)
     offers = wh.stage(
         O.response_offers(responses).filter(F.col("reason").isNull())

@@ -6,9 +6,10 @@ makes all of them count at once.  Readers see the loads logged when they opened
 the warehouse: a stop after any write leaves the earlier state in force, and so
 does a load that finds another one logged since it began.
 
-Each run's snapshots and audit row have a partition of their own.  Loading a
-run again adds new ones, and the log tells which count.  Snapshots are filed by
-collection date first, so a filter on it skips whole folders.
+Loading a run again adds its snapshots and audit row anew, and the log tells
+which count.  Snapshots are filed by collection date, so a filter on it skips
+whole folders.  Runs have no folders of their own: a load of many small runs
+would spend most of its time on creating files.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from skyfare.sources.files import create_file, exists, folder_values
 from skyfare.sources.tables import empty, newest_rows, newest_snapshots, read_parquet, table_path, typed
 
 # The tables whose rows belong to a run, and the columns that name their folders.
-BY_RUN = {"fare_snapshots": ["collected_date", "run_id"], "price_rollup": ["collected_date"], "ingest_runs": ["run_id"]}
+BY_RUN = {"fare_snapshots": ["collected_date"], "price_rollup": ["collected_date"], "ingest_runs": []}
 LOG_ENTRY = "number long, load string, runs array<long>"
 
 
@@ -100,7 +101,7 @@ class Warehouse:
         self._write(name, typed(df, schema), [])
 
     def replace_runs(self, name: str, df: DataFrame, runs: list[int]) -> None:
-        """Write rows that, from the next commit on, take the place of all those of ``runs`` in the tables filed by run."""
+        """Write rows that, from the next commit on, take the place of all those of ``runs``."""
         self._runs.update(runs)
         self._write(name, df, BY_RUN[name])
 

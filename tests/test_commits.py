@@ -1,11 +1,15 @@
 """Loads count as a whole or not at all, and two at a time never give out the same ids."""
 
+import json
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from skyfare import schemas
 from skyfare.plans import ingest
 from skyfare.sources.files import create_file
-from skyfare.sources.tables import Tables
+from skyfare.sources.tables import Tables, typed
 from skyfare.sources.warehouse import ConcurrentLoad, Warehouse
 from tests.test_jobs import scratch
 
@@ -84,3 +88,22 @@ def test_a_load_that_began_earlier_is_refused(spark):
         first.commit()
     first.refresh()
     first.commit()
+
+
+def test_many_runs_share_files(spark):
+    # A made-up answer with one offer, the same for each of 40 runs.
+    segment = {"departure": {"iataCode": "AAA", "at": "2030-02-01T09:00:00"}, "arrival": {"iataCode": "BBB", "at": "2030-02-01T16:05:00"},
+               "carrierCode": "ZZ"}
+    offer = {"itineraries": [{"duration": "PT7H5M", "segments": [segment]}], "price": {"grandTotal": "123.45", "currency": "GBP"}}
+    responses = spark.range(40).select(
+        F.col("id").alias("response_id"), F.col("id").alias("run_id"), F.lit(json.dumps({"data": [offer]})).alias("body"),
+        F.expr("TIMESTAMP_NTZ'2030-01-02 03:04:05'").alias("run_started_at"), F.expr("TIMESTAMP_NTZ'2030-01-02 03:04:06'").alias("fetched_at"),
+        *[F.lit(value).alias(name) for name, value in {
+            "request_seq": 0, "origin": "AAA", "destination": "BBB", "departure_date": "2030-02-01", "adults": 1, "cabin": "ECONOMY",
+            "currency": "GBP", "non_stop": False, "max_offers": 10, "status_code": 200}.items()])
+    root = scratch()
+    wh = Warehouse(spark, None, f"{root}/warehouse")
+    ingest.ingest(spark, typed(responses, schemas.FETCH_RESPONSES), wh, f"{root}/archive")
+    for name in ("fare_snapshots", "ingest_runs"):
+        assert wh.table(name).count() == 40
+        assert len(list(Path(root, "warehouse", f"{name}.parquet").rglob("*.parquet"))) < 40
