@@ -43,8 +43,9 @@ def _count_ids(coded: DataFrame, kind: str) -> DataFrame:
     def run(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                counts = np.bincount(np.frombuffer(ids.as_buffer(), kind))
+            # Many texts at a time, as each count fills an array as long as the vocabulary.
+            for start in range(0, batch.num_rows, 2000):
+                counts = np.bincount(np.frombuffer(b"".join(batch.column(0).slice(start, 2000).to_pylist()), kind))
                 if len(counts) > len(total):
                     total = np.pad(total, (0, len(counts) - len(total)))
                 total[:len(counts)] += counts
@@ -134,7 +135,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["position"] + row["base"], pa.int64()),
                      pa.array(texts, pa.binary())], schema=schema)
 
-    return blocks.join(bases, "shard").mapInArrow(run, "doc_id long, start long, ids binary")
+    return blocks.join(F.broadcast(bases), "shard").mapInArrow(run, "doc_id long, start long, ids binary")
 
 
 def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:

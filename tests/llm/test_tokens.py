@@ -64,6 +64,19 @@ def test_token_files_round_trip(spark, make_docs, plain_ids, tmp_path, monkeypat
     assert [r.doc_id for r in rows] == [None, None, 3, 3]
 
 
+def test_reading_moves_no_blocks(spark, make_docs, tmp_path):
+    token_files.write_token_files(make_docs(TEXTS), str(tmp_path / "f"), end_id=2)
+    settings = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for name in settings:      # as if the blocks' positions were of unknown size
+        spark.conf.set(name, "-1")
+    try:
+        plan = token_files.read_token_files(spark, str(tmp_path / "f"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_hilbert_neighbours_are_one_step_apart():
     for dims, bits in ((2, 4), (3, 3), (4, 2)):
         cells = np.stack(np.meshgrid(*[np.arange(1 << bits)] * dims), -1).reshape(-1, dims)
