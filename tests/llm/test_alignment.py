@@ -2,16 +2,19 @@
 
 import hashlib
 import os
+import tracemalloc
 from bisect import bisect_left
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 
 import pandas as pd
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from skyfare.llm.alignment import (BYTE_BPE_FILE, PIECE_BPE_FILE, alignment_summary, byte_alphabet, overlaps)
+from skyfare.llm import alignment
+from skyfare.llm.alignment import (BYTE_BPE_FILE, PIECE_BPE_FILE, TokenizerPair, alignment_summary, byte_alphabet, overlaps)
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_BPE_FILE, PIECE_BPE_FILE)]
 
@@ -98,3 +101,29 @@ def test_overlaps_are_the_union_of_both_directions():
     a = pd.DataFrame({"document": [0, 0, 0, 1], "start": [0, 2, 5, 8]})      # [0,2) [2,5) [5,8) | [8,..)
     b = pd.DataFrame({"document": [0, 0, 1, 1], "start": [0, 4, 8, 9]})      # [0,4) [4,8) | [8,9) [9,..)
     assert sorted(map(tuple, overlaps(a, b).to_numpy())) == [(0, 0), (1, 0), (1, 1), (2, 1), (3, 2), (3, 3)]
+
+
+@pytest.fixture
+def pair():
+    return lambda: TokenizerPair(Path(FILES[0]).read_text(encoding="utf-8"), Path(FILES[1]).read_bytes())
+
+
+def test_a_text_of_many_words_stays_within_the_memory_of_words(pair, monkeypatch):
+    monkeypatch.setattr(alignment, "CACHED_WORDS", 1000)
+    forgetful = pair()
+    text = " ".join(f"word{i}" for i in range(50_000))
+    tracemalloc.start()
+    forgetful.encode([text])
+    size = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert size < 50_000 * 100      # far less than the words themselves and their ids take
+
+
+def test_words_beyond_the_remembered_ones_are_encoded_each_time(pair, monkeypatch):
+    whole = pair().encode(TEXTS)
+    monkeypatch.setattr(alignment, "CACHED_WORDS", 20)
+    forgetful = pair()
+    for _ in range(2):
+        one_by_one = [forgetful.encode([text]) for text in TEXTS]
+        for side in (0, 1):
+            assert [found[side][0].tolist() for found in one_by_one] == [ids.tolist() for ids in whole[side]]
